@@ -42,18 +42,17 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
     Each file is read as one value (``wholetext``), so line numbers are exact; files are
     read in parallel and the output order is not fixed.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(root).select("value", "_metadata"))
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(root, wholetext=True).select("value", "_metadata"))
     return numbered_lines(files, root)
 
 
 def stream_text_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming form of ``read_text_folder``: new files only, each read once."""
-    reader = (spark.readStream.option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(root).select("value", "_metadata")
+    files = reader.text(root, wholetext=True).select("value", "_metadata")
     return numbered_lines(files, root)
 
 
