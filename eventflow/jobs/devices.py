@@ -27,15 +27,15 @@ def readings(spark: SparkSession, base_dir: str, need_reading: bool = True,
              need_time: bool = False) -> DataFrame:
     """First delivery of each reading, optionally without null readings or times.
 
-    The null filters hold for every delivery of a reading, so they run before the
-    de-duplicating shuffle and are pushed into the Parquet scan.
+    The null filters apply to the first delivery: a re-sent delivery does not stand in
+    for a first one whose reading was missing.
     """
-    df = read_table(spark, base_dir, TABLE)
+    df = first_delivery(read_table(spark, base_dir, TABLE), "reading_id")
     if need_reading:
         df = df.where(F.col("reading").isNotNull())
     if need_time:
         df = df.where(F.col("read_time").isNotNull())
-    return first_delivery(df, "reading_id")
+    return df
 
 
 def seq_bounds(spark: SparkSession, base_dir: str, column: str = "arrival_seq") -> list[float]:

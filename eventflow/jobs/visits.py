@@ -26,11 +26,11 @@ TRADES = "trade_fills"
 
 
 def visits(spark: SparkSession, base_dir: str, named_only: bool = False) -> DataFrame:
-    """First delivery of each visit; optionally only visits with a user name."""
-    df = read_table(spark, base_dir, VISITS)
+    """First delivery of each visit; optionally only those with a user name."""
+    df = first_delivery(read_table(spark, base_dir, VISITS), "visit_id")
     if named_only:
         df = df.where(F.col("user_name").isNotNull())
-    return first_delivery(df, "visit_id")
+    return df
 
 
 def trades(spark: SparkSession, base_dir: str) -> DataFrame:

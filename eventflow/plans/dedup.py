@@ -17,8 +17,7 @@ def first_delivery(df: DataFrame, id_col: str, seq_col: str = "arrival_seq") ->
     Planned as ``row_number() = 1`` over ``id_col``: Spark inserts a partial
     ``WindowGroupLimit`` before the exchange, so copies are dropped map-side and the
     shuffle is balanced by id (ids are near-unique, so no hot partition can form).
-    Apply row filters that hold for every delivery of an id *before* this call; they
-    then shrink the shuffle.
+    Row filters belong after this call: a later delivery may differ from the first.
     """
     w = Window.partitionBy(id_col).orderBy(F.col(seq_col).asc_nulls_last())
     return (df.withColumn("_delivery_rank", F.row_number().over(w))
