@@ -68,8 +68,7 @@ def test_multicast_routes(spark):
 def test_accumulate_reset(counter):
     out = state.accumulate_reset(counter, "key", "seq", "v")
     got = sorted((r["seq"], r["key"], r["emitted_sum"]) for r in out.collect())
-    assert got == [(6, "1", 7), (7, "2", 9), (14, "4", 27), (16, "1", 27), (17, "2", 29),
-                   (19, "4", 19)]
+    assert got == [(6, 1, 7), (7, 2, 9), (14, 4, 27), (16, 1, 27), (17, 2, 29), (19, 4, 19)]
 
 
 def test_accumulate_reset_negative_sums_never_fire(spark):

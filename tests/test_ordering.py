@@ -64,9 +64,10 @@ def test_two_order_columns_and_null_keys(spark):
             (None, 3, 1, 7), ("a", 3, 1, 4)]
     df = spark.createDataFrame(rows, "key string, line long, pos int, v int")
     got = prefix_scan(df, ["key"], ["line", "pos"], [Scan("s", "sum", "v")], n_buckets=3)
-    assert _collect(got, ["key", "line", "pos", "s"]) == sorted(
+    got_rows = sorted(map(tuple, got.select("key", "line", "pos", "s").collect()), key=str)
+    assert got_rows == sorted(
         [(None, 1, 1, 5), (None, 1, 2, 11), (None, 3, 1, 18), ("a", 1, 1, 1), ("a", 2, 1, 3),
-         ("a", 2, 2, 6), ("a", 3, 1, 10)], key=lambda r: (r[0] is not None, r))
+         ("a", 2, 2, 6), ("a", 3, 1, 10)], key=str)
 
 
 def test_bucket_bounds_are_sorted_and_bounded(df):

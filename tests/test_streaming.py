@@ -39,10 +39,10 @@ def test_running_sums_resume_after_restart(spark, small, readings, tmp_path):
     cuts = readings.approxQuantile("arrival_seq", [0.5], 0.0)[0]
     first = readings.where(F.col("arrival_seq") <= cuts)
     second = readings.where(F.col("arrival_seq") > cuts)
-    first.write.parquet(f"{src}/a")
+    first.write.parquet(f"{src}/part=a")
     work = str(tmp_path / "work")
     streams.device_running_sums(spark, src, work)
-    second.write.parquet(f"{src}/b")
+    second.write.parquet(f"{src}/part=b")
     got = streams.device_running_sums(spark, src, work)
     assert sorted(map(tuple, got.select("device", "arrival_seq", "running_sum").collect())) == want
 
@@ -55,10 +55,10 @@ def test_feed_ingest_restarts_without_duplicates(spark, small, tmp_path):
     for round_no, cond in enumerate([F.col("arrival_seq") % 2 == 0, F.col("arrival_seq") % 2 == 1]):
         for feed in feeds:
             visits.where(cond & (F.col("feed") == feed)).write.parquet(
-                str(tmp_path / "in" / feed / f"r{round_no}"))
+                str(tmp_path / "in" / feed / f"round={round_no}"))
         streams.ingest_feeds(spark, {f: str(tmp_path / "in" / f) for f in feeds}, table, checkpoints)
         # running again on the same checkpoint with no new files adds nothing
         streams.ingest_feeds(spark, {f: str(tmp_path / "in" / f) for f in feeds}, table, checkpoints)
-    got = spark.read.parquet(table).drop("feed_name")
+    got = spark.read.parquet(table).drop("feed_name", "round")
     assert got.count() == visits.count()
     assert got.exceptAll(visits.select(*got.columns)).count() == 0
