@@ -16,7 +16,8 @@ from eventflow.functions.values import append_value, element, is_multiple, wrap
 from eventflow.operators import lateness, rolling, state, windows
 from eventflow.operators.routing import multicast, partition_by_key, write_routes
 from eventflow.plans.dedup import first_delivery
-from eventflow.plans.ordering import bucket_bounds, default_bucket_count
+from eventflow.plans.ordering import table_bounds
+from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 from eventflow.session import new_work_dir
 
@@ -41,7 +42,7 @@ def readings(spark: SparkSession, base_dir: str, need_reading: bool = True,
 def seq_bounds(spark: SparkSession, base_dir: str, column: str = "arrival_seq") -> list[float]:
     """Bucket boundaries for order-dependent scans, from one column of the raw table."""
     raw = read_table(spark, base_dir, TABLE)
-    return bucket_bounds(raw, column, default_bucket_count(raw))
+    return table_bounds(raw, f"{base_dir}/{TABLE}", column)
 
 
 # --- rolling aggregates -----------------------------------------------------------
@@ -263,8 +264,12 @@ def marked_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lateness.classify_lateness(_timed(spark, base_dir), "read_time", "arrival_seq",
-                                      "30 minutes", 15 * 60, bounds=seq_bounds(spark, base_dir))
+    """Readings with window and lateness class, written once: the revisions read it twice."""
+    classified = lateness.classify_lateness(
+        _timed(spark, base_dir).select("reading_id", "device", "reading", "read_time",
+                                       "arrival_seq"),
+        "read_time", "arrival_seq", "30 minutes", 15 * 60, bounds=seq_bounds(spark, base_dir))
+    return materialize(classified, "late-classes")
 
 
 def on_time_totals(spark: SparkSession, base_dir: str) -> DataFrame:

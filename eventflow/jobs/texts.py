@@ -12,7 +12,7 @@ from eventflow.functions.udfs import map_partitions_with_resource
 from eventflow.operators import rolling
 from eventflow.operators.routing import apply_params, int_tokens_above, prefix_lines, \
     short_text_routing, side_file_prefix
-from eventflow.plans.ordering import bucket_bounds, default_bucket_count
+from eventflow.plans.ordering import table_bounds
 from eventflow.plans.tables import read_table
 from eventflow.session import new_work_dir
 
@@ -31,7 +31,7 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each token occurrence with its word's count so far, in (line_id, position) order."""
     df = lines(spark, base_dir)
-    bounds = bucket_bounds(df, "line_id", default_bucket_count(df))
+    bounds = table_bounds(df, f"{base_dir}/{TABLE}", "line_id")
     return rolling.word_count_rolling(df, "line", "line_id", bounds=bounds)
 
 

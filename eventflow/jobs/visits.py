@@ -18,7 +18,8 @@ from eventflow.operators.routing import partition_by_rule, prefix_rule, project_
 from eventflow.operators.setops import co_map, union_all
 from eventflow.functions.text import split_literal
 from eventflow.plans.dedup import distinct_deliveries, first_delivery
-from eventflow.plans.ordering import bucket_bounds, default_bucket_count
+from eventflow.plans.ordering import table_bounds
+from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
 VISITS = "page_visits"
@@ -40,7 +41,7 @@ def trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _bounds(spark: SparkSession, base_dir: str, table: str, column: str = "arrival_seq"):
     raw = read_table(spark, base_dir, table)
-    return bucket_bounds(raw, column, default_bucket_count(raw))
+    return table_bounds(raw, f"{base_dir}/{table}", column)
 
 
 # --- aggregates -------------------------------------------------------------------
@@ -96,7 +97,7 @@ def sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_trade_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per visit session, the user's trades made while it was open, with their total."""
-    sess = sessions(spark, base_dir)
+    sess = materialize(sessions(spark, base_dir), "visit-sessions")
     t = trades(spark, base_dir)
     # A session is shorter than its gap-sized tail plus its visits; joining on the user
     # and the trade's hour against every hour a session covers keeps the join equi-keyed.

@@ -7,12 +7,15 @@ shuffle; order-dependent window contents use the explicit ``seq`` column.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.plans.ordering import Scan, ordered_list, prefix_scan
+from eventflow.plans.storage import materialize
 
 
 def _keys(key: str | Sequence[str] | None) -> list[str]:
@@ -124,6 +127,7 @@ def sessions(df: DataFrame, key: str | Sequence[str], ts: str, tie: str, gap_sec
     """
     keys = _keys(key)
     prev = prefix_scan(df, keys, [ts, tie], [Scan("_prev_ts", "lag", ts, n=1)], bounds=bounds)
+    prev = materialize(prev.select(*keys, ts, tie, "_prev_ts"), "session-gaps")
     starts = prev.withColumn(
         "_starts", (F.col("_prev_ts").isNull() |
                     (F.unix_micros(ts) - F.unix_micros("_prev_ts") > gap_seconds * 1_000_000))
@@ -135,3 +139,15 @@ def sessions(df: DataFrame, key: str | Sequence[str], ts: str, tie: str, gap_sec
                  (F.max(ts) + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
                  F.count(F.lit(1)).alias("n_events"))
             .drop("_session"))
+
+
+def window_apply(df: DataFrame, key: str | Sequence[str], ts: str, size: str,
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Hand each key's window (bounds and all rows) to a user function.
+
+    ``fn`` receives one pandas frame per key and window, with ``window_start`` and
+    ``window_end`` columns, and returns rows of ``schema``. Use built-in aggregates when
+    they express the result; this is the path for logic they cannot.
+    """
+    staged = with_window(df, ts, size)
+    return staged.groupBy(*_keys(key), "window_start", "window_end").applyInPandas(fn, schema)

@@ -74,6 +74,22 @@ def bucket_bounds(df: DataFrame, col: str, n_buckets: int) -> list[float]:
     return sorted(set(b for b in bounds if b is not None))
 
 
+_BOUNDS_CACHE: dict[tuple, list[float]] = {}
+
+
+def table_bounds(df: DataFrame, source: str, col: str, n_buckets: int | None = None) -> list[float]:
+    """``bucket_bounds`` of a stored table's column, computed once per session and table.
+
+    ``source`` names the stored input (its path); the bounds only steer how rows are cut
+    into buckets, so a table that grew since only makes buckets less even.
+    """
+    n = n_buckets or default_bucket_count(df)
+    key = (id(df.sparkSession), source, col, n)
+    if key not in _BOUNDS_CACHE:
+        _BOUNDS_CACHE[key] = bucket_bounds(df, col, n)
+    return _BOUNDS_CACHE[key]
+
+
 def with_bucket(df: DataFrame, col: str, bounds: Sequence[float]) -> DataFrame:
     """Add the bucket number of ``col``: non-decreasing in ``col``, from 0."""
     if not bounds:

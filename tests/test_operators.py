@@ -167,3 +167,16 @@ def test_cogroup_keeps_unmatched_left_with_empty_list(spark):
                                   "c string, rt timestamp, amount long, seq long")
     out = joins.window_cogroup_lists(left, right, "u", "c", "lt", "rt", "1 hour", "amount", "seq")
     assert sorted((r["lid"], r["values"]) for r in out.collect()) == [(1, [3, 7]), (2, [])]
+
+
+def test_window_apply_runs_a_user_function_per_window(spark):
+    import pandas as pd
+
+    df = spark.createDataFrame([("d", at(1), 1), ("d", at(2), 2), ("d", at(4000), 3)],
+                               "dev string, ts timestamp, v int")
+
+    def count_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"dev": pdf["dev"].iloc[:1], "n": [len(pdf)]})
+
+    out = windows.window_apply(df, "dev", "ts", "1 hour", count_rows, "dev string, n long")
+    assert sorted(r["n"] for r in out.collect()) == [1, 2]
