@@ -19,7 +19,6 @@ from eventflow.operators.setops import co_map, union_all
 from eventflow.functions.text import split_literal
 from eventflow.plans.dedup import distinct_deliveries, first_delivery
 from eventflow.plans.ordering import table_bounds
-from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
 VISITS = "page_visits"
@@ -96,28 +95,27 @@ def sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_trade_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per visit session, the user's trades made while it was open, with their total."""
-    sess = materialize(sessions(spark, base_dir), "visit-sessions")
-    t = trades(spark, base_dir)
-    # A session is shorter than its gap-sized tail plus its visits; joining on the user
-    # and the trade's hour against every hour a session covers keeps the join equi-keyed.
+    """Per visit session, the user's trades made while it was open, with their total.
+
+    Each session is expanded to the hours it covers and left-joined to trades on
+    (user, hour) plus the exact time range, so the join stays equi-keyed and a hot user
+    is split by hour; one aggregate then gives every session, with or without trades.
+    """
+    sess = sessions(spark, base_dir)
     sess_hours = sess.withColumn("_hour", F.explode(F.sequence(
         F.date_trunc("hour", "session_start"),
         F.date_trunc("hour", F.col("session_end") - F.expr("INTERVAL 1 MICROSECOND")),
         F.expr("INTERVAL 1 HOUR"))))
-    th = t.select(F.col("client_name"), "trade_time", "amount", "trade_id",
-                  F.date_trunc("hour", "trade_time").alias("_thour"))
+    th = trades(spark, base_dir).select(
+        "client_name", "trade_time", "amount", "trade_id",
+        F.date_trunc("hour", "trade_time").alias("_thour"))
     matched = sess_hours.join(
         th, (sess_hours["user_name"] == th["client_name"]) & (sess_hours["_hour"] == th["_thour"]) &
         (th["trade_time"] >= sess_hours["session_start"]) &
-        (th["trade_time"] < sess_hours["session_end"]), "inner")
-    per_session = (matched.groupBy("user_name", "session_start")
-                   .agg(F.count("trade_id").alias("n_trades"),
-                        F.sum("amount").alias("trade_amount")))
-    return (sess.join(per_session, ["user_name", "session_start"], "left")
-            .select("user_name", "session_start", "session_end", "n_visits",
-                    F.coalesce("n_trades", F.lit(0)).alias("n_trades"),
-                    F.coalesce("trade_amount", F.lit(0)).cast("long").alias("trade_amount")))
+        (th["trade_time"] < sess_hours["session_end"]), "left")
+    return (matched.groupBy("user_name", "session_start", "session_end", "n_visits")
+            .agg(F.count("trade_id").alias("n_trades"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("trade_amount")))
 
 
 def deliveries_per_ingest_hour(spark: SparkSession, base_dir: str) -> DataFrame:

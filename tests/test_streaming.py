@@ -62,3 +62,54 @@ def test_feed_ingest_restarts_without_duplicates(spark, small, tmp_path):
     got = spark.read.parquet(table).drop("feed_name", "round")
     assert got.count() == visits.count()
     assert got.exceptAll(visits.select(*got.columns)).count() == 0
+
+
+def _first_readings(spark, small):
+    from eventflow.jobs.devices import readings as first_readings
+    return first_readings(spark, small)
+
+
+def _stream_of(spark, df, path, n):
+    _write_parts(df, path, n)
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(path)
+
+
+def test_trailing_buffer_stream_equals_table(spark, small, tmp_path):
+    from eventflow.operators import state
+    from eventflow.streaming.state import trailing_buffer_stream
+    df = _first_readings(spark, small).select("device", "arrival_seq", "reading")
+    want = sorted(map(tuple, state.trailing_buffer(df, "device", "arrival_seq", "reading", 10)
+                      .select("device", "arrival_seq", "first_value", "last_value", "size").collect()))
+    stream = _stream_of(spark, df, str(tmp_path / "src"), 4)
+    got = trailing_buffer_stream(spark, stream, "device", "arrival_seq", "reading", 10,
+                                 str(tmp_path / "work"))
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_accumulate_reset_stream_equals_table(spark, small, tmp_path):
+    from eventflow.operators import state
+    from eventflow.streaming.state import accumulate_reset_stream
+    df = _first_readings(spark, small).select("device", "arrival_seq", "reading")
+    want = sorted(map(tuple, state.accumulate_reset(df, "device", "arrival_seq", "reading").collect()))
+    stream = _stream_of(spark, df, str(tmp_path / "src"), 3)
+    got = accumulate_reset_stream(spark, stream, "device", "arrival_seq", "reading",
+                                  str(tmp_path / "work"))
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_inactivity_timer_stream_in_event_order(spark, tmp_path):
+    import datetime as dt
+    # made-up readings that arrive in event-time order per device
+    base = dt.datetime(2026, 3, 2)
+    rows = [("a", base + dt.timedelta(seconds=s), i) for i, s in enumerate([0, 5, 30, 40])]
+    rows += [("b", base + dt.timedelta(seconds=1), 10), ("z", base + dt.timedelta(seconds=500), 11)]
+    df = spark.createDataFrame(rows, "device string, read_time timestamp, arrival_seq long")
+    from eventflow.streaming.state import inactivity_alerts_stream
+    src = str(tmp_path / "src")
+    df.write.parquet(src)
+    stream = spark.readStream.schema(df.schema).parquet(src)
+    got = inactivity_alerts_stream(spark, stream, "device", "read_time", "arrival_seq", 10,
+                                   "0 seconds", str(tmp_path / "work"))
+    alerts = sorted((r["device"], r["alert_time"], r["n"]) for r in got.collect())
+    assert ("a", base + dt.timedelta(seconds=15), 2) in alerts
+    assert ("b", base + dt.timedelta(seconds=11), 1) in alerts
