@@ -104,12 +104,28 @@ def with_bucket(df: DataFrame, col: str, bounds: Sequence[float]) -> DataFrame:
     return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(tmp)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def _null_free_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by two never-null columns (is it null, its value or a default).
+
+    Joining and partitioning on the same plain columns lets the rows be shuffled once
+    for both the join with the bucket summaries and the window inside each bucket; a
+    null-safe join would hash on derived expressions and shuffle the rows again.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType.simpleString()
+        if dtype == "string":
+            default = F.lit("")
+        elif dtype in ("timestamp", "timestamp_ntz", "date"):
+            default = F.lit(0).cast("timestamp").cast(dtype)
+        elif dtype == "boolean":
+            default = F.lit(False)
+        else:
+            default = F.lit(0).cast(dtype)
+        df = (df.withColumn(f"_scan_kn{i}", F.col(k).isNull())
+                .withColumn(f"_scan_kv{i}", F.coalesce(F.col(k), default)))
+        cols += [f"_scan_kn{i}", f"_scan_kv{i}"]
+    return df, cols
 
 
 def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -125,8 +141,8 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order = list(order)
     if bounds is None:
         bounds = bucket_bounds(df, order[0], n_buckets or default_bucket_count(df))
-    staged = with_bucket(df, order[0], bounds)
-    part = [*keys, _BUCKET]
+    staged, key_cols = _null_free_keys(with_bucket(df, order[0], bounds), keys)
+    part = [*key_cols, _BUCKET]
     local = Window.partitionBy(*part).orderBy(*order)
     incl = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -166,12 +182,10 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      .where(F.col("_scan_tail") <= s.n)
                      .groupBy(*part)
                      .agg(ordered_list(s.column(), *order).alias(f"_scan_b{i}")))
-            summary = summary.join(tails, on=part, how="inner") if not keys else \
-                summary.alias("_s").join(tails.alias("_t"), _null_safe_on(summary, tails, part))\
-                .select("_s.*", F.col(f"_t._scan_b{i}"))
+            summary = summary.join(tails, on=part, how="inner")
 
     # Value of all earlier buckets of the same key.
-    over_buckets = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
+    over_buckets = (Window.partitionBy(*key_cols) if keys else Window.partitionBy()) \
         .orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = [*[F.col(c) for c in part],
                (F.count(F.lit(1)).over(over_buckets) > 0).alias("_scan_has_prev")]
@@ -186,7 +200,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             carried.append(F.max(b).over(over_buckets).alias(name))
         elif s.kind == "lag":
             # the last n values of up to n earlier (non-empty) buckets, oldest first
-            near = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
+            near = (Window.partitionBy(*key_cols) if keys else Window.partitionBy()) \
                 .orderBy(_BUCKET).rowsBetween(-s.n, -1)
             flat = F.flatten(F.collect_list(b).over(near))
             carried.append(F.slice(flat, F.greatest(F.size(flat) - s.n + 1, F.lit(1)),
@@ -195,10 +209,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             carried.append(F.first(b).over(over_buckets).alias(name))
     carried_df = summary.select(*carried)
 
-    joined = staged.join(carried_df, on=part, how="inner") if not keys else \
-        staged.alias("_l").join(
-            carried_df.alias("_r"), _null_safe_on(staged, carried_df, part), "inner"
-        ).select("_l.*", *[F.col(f"_r.{c}") for c in carried_df.columns if c not in part])
+    joined = staged.join(carried_df, on=part, how="inner")
 
     out_cols = []
     for i, s in enumerate(scans):
@@ -224,7 +235,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             val = F.when(F.col("_scan_has_prev"), p.getField("v")).otherwise(
                 F.first(v).over(incl))
         out_cols.append(val.alias(s.out))
-    helper = ["_scan_has_prev", _BUCKET, *[f"_scan_p{i}" for i in range(len(scans))]]
+    helper = ["_scan_has_prev", *part, *[f"_scan_p{i}" for i in range(len(scans))]]
     return joined.select("*", *out_cols).drop(*helper)
 
 
