@@ -113,3 +113,25 @@ def test_inactivity_timer_stream_in_event_order(spark, tmp_path):
     alerts = sorted((r["device"], r["alert_time"], r["n"]) for r in got.collect())
     assert ("a", base + dt.timedelta(seconds=15), 2) in alerts
     assert ("b", base + dt.timedelta(seconds=11), 1) in alerts
+
+
+def test_trailing_buffer_stream_resumes_with_its_buffers(spark, small, tmp_path):
+    from eventflow.operators import state
+    from eventflow.streaming.state import trailing_buffer_stream
+    df = _first_readings(spark, small).select("device", "arrival_seq", "reading")
+    want = sorted(map(tuple, state.trailing_buffer(df, "device", "arrival_seq", "reading", 10)
+                      .select("device", "arrival_seq", "first_value", "last_value", "size").collect()))
+    cut = df.approxQuantile("arrival_seq", [0.5], 0.0)[0]
+    src = str(tmp_path / "src")
+    df.where(F.col("arrival_seq") <= cut).write.parquet(f"{src}/part=a")
+    work = str(tmp_path / "work")
+
+    def run():
+        stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+        return trailing_buffer_stream(spark, stream.select("device", "arrival_seq", "reading"),
+                                      "device", "arrival_seq", "reading", 10, work)
+
+    run()
+    df.where(F.col("arrival_seq") > cut).write.parquet(f"{src}/part=b")
+    got = run()
+    assert sorted(map(tuple, got.collect())) == want
