@@ -299,8 +299,8 @@ def too_late_readings(spark: SparkSession, base_dir: str, out_dir: str | None =
         "reading_id", "device", "read_time", "arrival_seq", "window_start")
     main = lateness.late_revisions(classified, "reading", "arrival_seq",
                                    bounds=seq_bounds(spark, base_dir))
-    main.write.mode("overwrite").parquet(f"{out_dir}/main")
-    side.write.mode("overwrite").parquet(f"{out_dir}/late")
+    main.write.parquet(f"{out_dir}/main")
+    side.write.parquet(f"{out_dir}/late")
     return spark.read.parquet(f"{out_dir}/late")
 
 

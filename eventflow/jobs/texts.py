@@ -62,7 +62,7 @@ def sentence_routing(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     routed = short_text_routing(lines(spark, base_dir), "line", 20)
     out_dir = out_dir or new_work_dir(spark, "sentence-routes")
-    routed.select("line_id", "route", "n_words").write.mode("overwrite") \
+    routed.select("line_id", "route", "n_words").write.mode("errorifexists") \
         .partitionBy("route").parquet(out_dir)
     return spark.read.parquet(out_dir).select("line_id", "route", "n_words")
 

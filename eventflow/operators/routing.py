@@ -46,7 +46,7 @@ def route_exclusive(df: DataFrame, cases: Sequence[tuple[str, Column]], default:
 
 
 def write_routes(df: DataFrame, path: str, route_col: str = "route", fmt: str = "parquet",
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write every route to its own folder (``route=<name>``) in a single pass."""
     df.write.mode(mode).partitionBy(route_col).format(fmt).save(path)
 
