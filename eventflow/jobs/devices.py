@@ -359,3 +359,25 @@ def by_device(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_table(spark, base_dir, TABLE)
     return partition_by_key(df, "device").select(
         "reading_id", "device", "reading", "labels", "read_time", "ingest_time", "arrival_seq")
+
+
+def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive error readings (-1) per device, in arrival order.
+
+    Each maximal run of a device's consecutive -1 readings is one row: its first and last
+    arrival_seq, the number of readings in it and the read times at both ends. A running
+    count of non-error readings numbers the runs (one prefix scan); the runs are then
+    aggregated, so a device with very many readings is still spread over every task.
+    """
+    df = readings(spark, base_dir)
+    numbered = rolling.rolling(df, "device", "arrival_seq",
+                               (F.col("reading") != -1).cast("long"), "sum", "_island",
+                               bounds=seq_bounds(spark, base_dir))
+    errors = numbered.where(F.col("reading") == -1)
+    return (errors.groupBy("device", "_island")
+            .agg(F.min("arrival_seq").alias("first_arrival_seq"),
+                 F.max("arrival_seq").alias("last_arrival_seq"),
+                 F.count(F.lit(1)).alias("n_errors"),
+                 F.min_by("read_time", "arrival_seq").alias("first_read_time"),
+                 F.max_by("read_time", "arrival_seq").alias("last_read_time"))
+            .drop("_island"))

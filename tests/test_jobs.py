@@ -85,3 +85,21 @@ def test_late_side_output_is_exactly_too_late(spark, small, tmp_path):
     side = devices.too_late_readings(spark, small, out_dir=str(tmp_path / "late"))
     assert spark.read.parquet(str(tmp_path / "late" / "main")).count() > 0
     assert side.count() >= 0
+
+
+def test_error_bursts_match_a_loop(spark, small, readings_pdf):
+    d = readings_pdf[readings_pdf["reading"].notna()].sort_values("arrival_seq")
+    want = set()
+    for dev, g in d.groupby("device"):
+        run = []
+        for seq, v in zip(g["arrival_seq"], g["reading"]):
+            if v == -1:
+                run.append(seq)
+            elif run:
+                want.add((dev, run[0], run[-1], len(run)))
+                run = []
+        if run:
+            want.add((dev, run[0], run[-1], len(run)))
+    got = {(r["device"], r["first_arrival_seq"], r["last_arrival_seq"], r["n_errors"])
+           for r in devices.error_bursts(spark, small).collect()}
+    assert got == want
