@@ -77,7 +77,8 @@ def rolling_min_by(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def accumulate_reset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum per device; emit and restart whenever the sum modulo 10 is at least 6."""
-    out = state.accumulate_reset(readings(spark, base_dir), "device", "arrival_seq", "reading")
+    out = state.accumulate_reset(readings(spark, base_dir), "device", "arrival_seq", "reading",
+                                 bounds=seq_bounds(spark, base_dir))
     return out.select("device", "arrival_seq", "emitted_sum")
 
 

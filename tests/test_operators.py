@@ -180,3 +180,21 @@ def test_window_apply_runs_a_user_function_per_window(spark):
 
     out = windows.window_apply(df, "dev", "ts", "1 hour", count_rows, "dev string, n long")
     assert sorted(r["n"] for r in out.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("head", [1, 3, 256])
+def test_parallel_reset_fold_equals_sequential(spark, head):
+    import random
+    rnd = random.Random(3)
+    # made-up readings: one hot key, zeros (which never reset) and negatives
+    rows = []
+    for seq in range(600):
+        key = "hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 4)}"
+        v = rnd.choice([0, 0, 0, -1, -7, rnd.randint(0, 40)])
+        rows.append((key, seq, v))
+    df = spark.createDataFrame(rows, "key string, seq long, v int")
+    want = sorted(map(tuple, state.accumulate_reset_sequential(df, "key", "seq", "v").collect()))
+    from eventflow.plans.ordering import bucket_bounds
+    got = state.accumulate_reset(df, "key", "seq", "v", bounds=bucket_bounds(df, "seq", 12),
+                                 head=head)
+    assert sorted(map(tuple, got.collect())) == want
