@@ -135,3 +135,23 @@ def test_trailing_buffer_stream_resumes_with_its_buffers(spark, small, tmp_path)
     df.where(F.col("arrival_seq") > cut).write.parquet(f"{src}/part=b")
     got = run()
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_folder_watch_reads_each_new_file_once(spark, tmp_path):
+    from eventflow.streaming.jobs import watch_text_folder
+    landing = tmp_path / "landing"
+    (landing / "a").mkdir(parents=True)
+    # made-up text files dropped into the watched folder
+    (landing / "a" / "one.txt").write_text("x y\n\n  z\n", encoding="utf-8")
+    query = watch_text_folder(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                              poll="1 second")
+    try:
+        query.processAllAvailable()
+        (landing / "a" / "two.txt").write_text("w\n", encoding="utf-8")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = sorted((r["file_path"], r["line_no"], r["line"])
+                  for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert rows == [("/a/one.txt", 1, "x y"), ("/a/one.txt", 2, ""), ("/a/one.txt", 3, "  z"),
+                    ("/a/two.txt", 1, "w")]
