@@ -196,5 +196,5 @@ def test_parallel_reset_fold_equals_sequential(spark, head):
     want = sorted(map(tuple, state.accumulate_reset_sequential(df, "key", "seq", "v").collect()))
     from eventflow.plans.ordering import bucket_bounds
     got = state.accumulate_reset(df, "key", "seq", "v", bounds=bucket_bounds(df, "seq", 12),
-                                 head=head)
+                                 head=head, hot_rows=0 if head < 256 else None)
     assert sorted(map(tuple, got.collect())) == want
