@@ -22,7 +22,7 @@ from eventflow.plans.tables import read_table
 
 ORDER = 5  # at most 7, so that an n-gram fits a long as it is
 BACKOFF = 0.4
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 3_000_000
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -31,10 +31,13 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[pa.DictionaryArray, np.ndar
     Before its first byte, a text is taken to hold zeros.
     """
     data, at = text_bytes(texts)
-    place = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
     grams = data.astype(np.int64)
+    begins = at[:-1]
+    earlier = data.copy()  # the byte ``back`` places before each, within the same text
     for back in range(1, order):
-        grams[back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.int64) << (8 * back)
+        earlier[1:] = earlier[:-1].copy()
+        earlier[begins[begins < len(data)]] = 0
+        grams |= earlier.astype(np.int64) << (8 * back)
     return pa.array(grams).dictionary_encode(), at
 
 
