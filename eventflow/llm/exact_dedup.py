@@ -27,6 +27,8 @@ def name_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     rows never meet in one task.
     """
     spark = rows.sparkSession
+    if rows.isEmpty():
+        return rows.withColumn("name", F.lit(0).cast("long")).drop(*columns)
     rows = rows.withColumn("_hash", F.xxhash64(*columns))
     size = Observation()
     counts = rows.observe(size, F.count(F.lit(1)).alias("rows")).groupBy("_hash").count()

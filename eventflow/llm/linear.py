@@ -78,16 +78,22 @@ class Sample:
     """Feature lists of a bounded number of texts, reduced to the buckets in ``used``."""
 
     def __init__(self, lists: pa.ChunkedArray, used: np.ndarray | None = None):
-        lists = lists.combine_chunks()
-        columns, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        self.size = len(lists)
         if used is None:  # what fewer than one text in a thousand has can't earn a weight
-            used = np.flatnonzero(np.bincount(columns, minlength=BUCKETS) >= max(3, len(sizes) // 1000))
+            counts = sum((np.bincount(x.flatten().to_numpy(), minlength=BUCKETS) for x in lists.chunks),
+                         np.zeros(BUCKETS, np.int64))
+            used = np.flatnonzero(counts >= max(3, self.size // 1000))
         place = np.full(BUCKETS, -1, np.int32)
         place[used] = np.arange(len(used))
-        columns = place[columns]
-        known = columns >= 0
-        self.used, self.size = used, len(sizes)
-        self.rows, self.columns = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[known], columns[known]
+        rows, columns, first = [np.empty(0, np.int32)], [np.empty(0, np.int32)], 0
+        for chunk in lists.chunks:  # one at a time: most features go
+            own = place[chunk.flatten().to_numpy()]
+            known = own >= 0
+            columns.append(own[known])
+            rows.append(np.repeat(np.arange(first, first + len(chunk), dtype=np.int32),
+                                  chunk.value_lengths().to_numpy())[known])
+            first += len(chunk)
+        self.used, self.rows, self.columns = used, np.concatenate(rows), np.concatenate(columns)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.size)

@@ -8,7 +8,7 @@ alone and counts as unseen, so that a text can't vouch for itself.
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,7 +45,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, BLOCK_BYTES):
         ends = pa.array([0, batch.num_rows], pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex]), *(pa.ListArray.from_arrays(ends, batch.column(c)) for c in ("doc_id", "text"))],
+            [pa.array([secrets.randbits(63)]), *(pa.ListArray.from_arrays(ends, batch.column(c)) for c in ("doc_id", "text"))],
             ["block", "doc_ids", "texts"])
 
 
@@ -56,7 +56,7 @@ def _explode(order: int):
                 grams, _ = byte_grams(texts.values, order)
                 counts = np.bincount(grams.indices.to_numpy(), minlength=len(grams.dictionary))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()] * len(counts), pa.string()), grams.dictionary, pa.array(counts)],
+                    [pa.array(np.full(len(counts), block.as_py())), grams.dictionary, pa.array(counts)],
                     ["block", "gram", "n"])
     return run
 
@@ -93,7 +93,7 @@ def _sum_scores(order: int):
         known, values = scores.column("gram").to_numpy(), scores.column("score").to_numpy()
         place = np.argsort(known)
         found = place[np.searchsorted(known, grams.dictionary.to_numpy(), sorter=place)] if len(known) else place
-        each = np.append(values[found][grams.indices.to_numpy()], 0.0)
+        each = np.append(values[found].astype(float)[grams.indices.to_numpy()], 0.0)
         sums = np.where(np.diff(at) > 0, np.add.reduceat(each, at[:-1]), 0.0)
         return pa.table({"doc_id": ids, "n_bytes": pa.array(np.diff(at)), "log_score": pa.array(sums)})
     return run
@@ -105,11 +105,12 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     Higher means likelier. A null or empty text has log_score 0 and no per_byte.
     """
     blocks = materialize(docs.select("doc_id", "text").mapInArrow(
-        _blocks, "block string, doc_ids array<long>, texts array<string>"), "blocks")
+        _blocks, "block long, doc_ids array<long>, texts array<string>"), "blocks")
     grams = materialize(blocks.select("block", "texts").mapInArrow(
-        _explode(order), "block string, gram long, n long"), "grams")
+        _explode(order), "block long, gram long, n long"), "grams")
     counts = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
-    known = grams.select("block", "gram").join(gram_scores(counts, order, backoff), "gram")
+    values = gram_scores(counts, order, backoff).withColumn("score", F.col("score").cast("float"))
+    known = grams.select("block", "gram").join(values, "gram")
     scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _sum_scores(order), "doc_id long, n_bytes long, log_score double")
     return scored.withColumn("per_byte", F.try_divide("log_score", "n_bytes"))

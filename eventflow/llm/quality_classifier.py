@@ -41,6 +41,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, most: int = 10_000) -> Grade
     if len(np.unique(grades)) < 2:
         return Grader(np.empty(0, np.int64), np.empty(0), cuts)
     own = Sample(found.column("features"))
+    del found
     rows = np.arange(len(grades))
 
     def slopes(weights: np.ndarray) -> np.ndarray:

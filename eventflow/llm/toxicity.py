@@ -65,6 +65,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 10_000, indiffe
     own = Sample(found.column("features"))
     mentions = found.filter(pc.greater(pc.list_value_length(found.column("changed")), 0))
     before, after = (Sample(mentions.column(c), own.used) if len(mentions) else None for c in ("features", "changed"))
+    del found, mentions
 
     def slopes(weights: np.ndarray) -> np.ndarray:
         nonlocal bias
