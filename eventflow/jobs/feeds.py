@@ -86,15 +86,20 @@ def labelled(df: DataFrame, label: str) -> DataFrame:
     return df.select(F.lit(label).alias("label"), *df.columns)
 
 
-def show_labelled(df: DataFrame, label: str, n: int = 20) -> DataFrame:
-    """Print a result under a label (a sample of ``n`` rows) and return the labelled rows.
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(*row, sep="\t")
+
+
+def show_labelled(df: DataFrame, label: str) -> DataFrame:
+    """Print every row under a label, each from the task that holds it, and return the labelled rows.
 
     On a stream, use ``df.writeStream.format("console")`` on ``labelled(df, label)``:
     every micro-batch's new rows are printed.
     """
     out = labelled(df, label)
     if not df.isStreaming:
-        out.show(n, truncate=False)
+        out.foreachPartition(_print_rows)
     return out
 
 

@@ -20,6 +20,7 @@ from eventflow.functions.text import split_literal
 from eventflow.plans.dedup import distinct_deliveries, first_delivery
 from eventflow.plans.ordering import table_bounds
 from eventflow.plans.tables import read_table
+from eventflow.session import new_work_dir
 
 VISITS = "page_visits"
 TRADES = "trade_fills"
@@ -211,12 +212,13 @@ def visit_view_with_rowtime(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql("SELECT arrival_seq, visitor, url, etime FROM visit_rows")
 
 
-def rule_formatted_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+def rule_formatted_visits(spark: SparkSession, base_dir: str, notices_dir: str | None = None) -> DataFrame:
     """Each visit time formatted with the newest date-format rule in effect.
 
-    Visits with no rule, or whose rule pattern is null or blank, are dropped. The rule
-    notices (one per rule) are available from ``rule_notices``.
+    Visits with no rule, or whose rule pattern is null or blank, are dropped. A notice for
+    every rule is appended to ``notices_dir``, or to a new folder below the checkpoint folder.
     """
+    rule_notices(spark, base_dir).write.mode("append").parquet(notices_dir or new_work_dir(spark, "rule-notices"))
     rules = read_table(spark, base_dir, "format_rules")
     joined = joins.as_of_rule_join(visits(spark, base_dir), rules, "visit_time", "valid_from",
                                    "rule_id")

@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 from eventflow.functions.text import strict_int
 
 
+# Spark's file streams pass over files much older than the newest one; feeds deliver such files late.
+ANY_FILE_AGE = "36500d"
+
+
 def _path_part(root: str) -> str:
     """The path of a folder URI without its scheme, for matching file paths under it."""
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
@@ -30,7 +34,7 @@ def numbered_lines(files: DataFrame, root: str) -> DataFrame:
     Lines are split on '\\n' with text kept exactly (no trimming or normalisation); a
     single final line break ends the last line rather than starting an empty one.
     """
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (files.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
                          F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
@@ -49,7 +53,7 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_text_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming form of ``read_text_folder``: new files only, each read once."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(root, wholetext=True).select("value", "_metadata")
@@ -60,19 +64,19 @@ def stream_text_folder(spark: SparkSession, root: str, max_files_per_trigger: in
 
 # One field of a comma-separated line: a quoted field (quotes doubled inside) or an
 # unquoted field without quotes or commas.
-_QUOTED = '"(?:[^"]|"")*"'
-_FIELD = f'{_QUOTED}|[^,"]*'
-_LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# The possessive parts match long fields without recursion.
+_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 
 
 def split_csv_fields(line: Column) -> Column:
     """The fields of a well-formed comma-separated line, unquoted; null if malformed."""
-    raw = F.regexp_extract_all(line, F.lit(f"(?:^|,)({_FIELD})"), 1)
+    led = F.concat(F.lit(","), line)  # so that every field, an empty first one too, follows a comma
+    raw = F.regexp_extract_all(led, F.lit(f",({_FIELD})"), 1)
     unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"'),
         F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
     ).otherwise(f))
-    return F.when(line.rlike(_LINE), unquoted)
+    return F.when(F.concat(F.lit(","), F.array_join(raw, ",")) == led, unquoted)
 
 
 def parse_delimited(lines: DataFrame, schema: str | StructType, line_col: str = "line",
