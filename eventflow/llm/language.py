@@ -98,8 +98,9 @@ def fit_languages(docs: DataFrame, most: int = 4000, per_text: int = 4) -> Netwo
 
     The texts are chosen by a hash of their id, the windows evenly over the text.
     """
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = known.join(F.broadcast(ids), "doc_id", "left_semi")  # few by construction
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

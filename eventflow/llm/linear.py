@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.words import hash_words, lower_ascii, slices, split_words
+from eventflow.plans.storage import materialize
 
 BUCKETS = 1 << 20
 HEADS, TAILS = (4, 5, 6, 7, 8), (1, 2, 3)
@@ -66,7 +67,20 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int,
 
     # the labels are few by construction, whatever the size of the table
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    return joined.mapInArrow(run, "label int, features array<int>, changed array<int>").toArrow()
+    found = materialize(joined.mapInArrow(run, "label int, features array<int>, changed array<int>"), "features")
+    least = max(3, found.count() // 1000)  # what fewer than one text in a thousand has can't earn a weight
+    used = (found.select(F.explode("features").alias("bucket")).groupBy("bucket").count()
+            .where(F.col("count") >= least).select("bucket").toArrow().column("bucket").to_numpy())
+
+    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(BUCKETS, bool)
+        wanted[used] = True
+        for batch in batches:
+            lists = [pa.array([x[wanted[x]] for x in column.to_numpy(zero_copy_only=False)], pa.list_(pa.int32()))
+                     for column in batch.columns[1:]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], batch.schema.names)
+
+    return found.mapInArrow(reduce, found.schema).toArrow()
 
 
 def _lists(texts: pa.Array) -> list[np.ndarray]:
