@@ -71,7 +71,7 @@ def train(batches: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
                   np.zeros(len(languages), np.float32))
     params = [*net.filters, *net[2:]]
     seen = [np.full_like(p, 1e-6) for p in params]
-    for _ in range(epochs):
+    for _ in range(epochs if len(batches) else 0):
         for rows in np.array_split(rng.permutation(len(batches)), max(1, len(batches) // 64)):
             batch = batches[rows]
             raw, where = pooled(net, batch)
