@@ -14,6 +14,7 @@ from eventflow.plans.storage import materialize
 
 BUCKETS = 1 << 20
 HEADS, TAILS = (4, 5, 6, 7, 8), (1, 2, 3)
+PIECE = 500  # texts
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,31 +90,38 @@ def _lists(texts: pa.Array) -> list[np.ndarray]:
 
 
 class Sample:
-    """Feature lists of a bounded number of texts, reduced to the buckets in ``used``."""
+    """Feature lists of a bounded number of texts, reduced to the buckets in ``used``.
+
+    The lists stay in pieces of ``PIECE`` texts, so that a pass over all of them needs room for one piece only.
+    """
 
     def __init__(self, lists: pa.ChunkedArray, used: np.ndarray | None = None):
         self.size = len(lists)
+        pieces = [x.slice(first, PIECE) for x in lists.chunks for first in range(0, len(x), PIECE)]
         if used is None:  # what fewer than one text in a thousand has can't earn a weight
-            counts = sum((np.bincount(x.flatten().to_numpy(), minlength=BUCKETS) for x in lists.chunks),
+            counts = sum((np.bincount(x.flatten().to_numpy(), minlength=BUCKETS) for x in pieces),
                          np.zeros(BUCKETS, np.int64))
             used = np.flatnonzero(counts >= max(3, self.size // 1000))
+        self.used = used
         place = np.full(BUCKETS, -1, np.int32)
         place[used] = np.arange(len(used))
-        rows, columns, first = [np.empty(0, np.int32)], [np.empty(0, np.int32)], 0
-        for chunk in lists.chunks:  # one at a time: most features go
-            own = place[chunk.flatten().to_numpy()]
-            known = own >= 0
-            columns.append(own[known])
-            rows.append(np.repeat(np.arange(first, first + len(chunk), dtype=np.int32),
-                                  chunk.value_lengths().to_numpy())[known])
-            first += len(chunk)
-        self.used, self.rows, self.columns = used, np.concatenate(rows), np.concatenate(columns)
+        self.pieces = []  # the places of each piece's features, and how many each of its texts has
+        for piece in pieces:
+            own = place[piece.flatten().to_numpy()]
+            rows = np.repeat(np.arange(len(piece)), piece.value_lengths().to_numpy())
+            self.pieces.append((own[own >= 0], np.bincount(rows[own >= 0], minlength=len(piece))))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.size)
+        return np.concatenate([np.empty(0), *(
+            np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[own], len(sizes))
+            for own, sizes in self.pieces)])
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, slopes[self.rows], len(self.used))
+        total, first = np.zeros(len(self.used)), 0
+        for own, sizes in self.pieces:
+            total += np.bincount(own, np.repeat(slopes[first:first + len(sizes)], sizes), len(self.used))
+            first += len(sizes)
+        return total
 
 
 def fit_sparse(slopes: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = 2.0, rounds: int = 100,
