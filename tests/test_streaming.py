@@ -64,6 +64,31 @@ def test_feed_ingest_restarts_without_duplicates(spark, small, tmp_path):
     assert got.exceptAll(visits.select(*got.columns)).count() == 0
 
 
+def _two_deliveries(df, src, run):
+    """Run a job on the first half of a feed, then on the rest, with the same folders."""
+    cut = df.approxQuantile("arrival_seq", [0.5], 0.0)[0]
+    df.where(F.col("arrival_seq") <= cut).write.parquet(f"{src}/part=a")
+    run(ended=False)
+    df.where(F.col("arrival_seq") > cut).write.parquet(f"{src}/part=b")
+    return run(ended=True)
+
+
+@pytest.mark.parametrize("job, folder, key", [
+    (streams.hourly_visit_counts, "windows", "window_start"),
+    (streams.visit_sessions, "sessions", "session_start")])
+def test_stored_windows_are_right_after_a_restart(spark, small, tmp_path, job, folder, key):
+    visits = spark.read.parquet(f"{small}/page_visits.parquet")
+    whole = str(tmp_path / "whole")
+    visits.write.parquet(whole)
+    want = sorted(map(tuple, job(spark, whole, str(tmp_path / "once")).collect()))
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    got = _two_deliveries(visits, src, lambda ended: job(spark, src, work, ended=ended))
+    assert sorted(map(tuple, got.collect())) == want
+    stored = spark.read.parquet(f"{work}/{folder}").unionByName(spark.read.parquet(f"{work}/{folder}_at_end"))
+    assert stored.count() == len(want) == stored.select("user_name", key).distinct().count()
+    assert spark.read.parquet(f"{work}/judged").where("is_late").count() > 0
+
+
 def _first_readings(spark, small):
     from eventflow.jobs.devices import readings as first_readings
     return first_readings(spark, small)
