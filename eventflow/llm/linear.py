@@ -17,15 +17,20 @@ HEADS, TAILS = (4, 5, 6, 7, 8), (1, 2, 3)
 PIECE = 500  # texts
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words, word beginnings and word endings, and the row of the text each belongs to.
 
-    A text has a feature or has it not; repeats in the result count once (see ``distinct``).
+    A text has a feature or has it not; repeats in the result count once (see ``distinct``). With ``wanted``,
+    a flag for each bucket, the others are left out as they come up.
     """
     words = split_words(lower_ascii(texts))
     rows = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(words.rows))
-    hashed = hash_words(words, HEADS, TAILS)
-    return (np.concatenate([(h >> np.uint64(44)).astype(np.int64) for h in hashed]), np.tile(rows, len(hashed)))
+    found = []
+    for hashed in hash_words(words, HEADS, TAILS):
+        buckets = (hashed >> np.uint64(44)).astype(np.int64)
+        kept = slice(None) if wanted is None else wanted[buckets]
+        found.append((buckets[kept], rows[kept]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def distinct(buckets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,10 +41,8 @@ def distinct(buckets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def text_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Sum of the weights of each text's features. Features without weight are dropped before counting."""
-    buckets, rows = text_features(texts)
-    used = weights[buckets] != 0
-    buckets, rows = distinct(buckets[used], rows[used])
+    """Sum of the weights of each text's features."""
+    buckets, rows = distinct(*text_features(texts, weights != 0))
     return np.bincount(rows, weights[buckets], len(texts))
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,7 +83,7 @@ def hash_words(words: Words, heads: tuple[int, ...] = (), tails: tuple[int, ...]
 
     The hash is a polynomial in the bytes, read from running sums over the whole slice.
     """
-    power, inverse = _powers(1 << max(21, int(len(words.data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(words.data)).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[words.data] * power[:len(words.data)])])
     ranges = [(words.starts, words.ends), *((words.starts, np.minimum(words.starts + k, words.ends)) for k in heads),
               *((np.maximum(words.ends - k, words.starts), words.ends) for k in tails)]
