@@ -1,4 +1,4 @@
-"""Run a registered query on Spark and its DuckDB SQL on the same tables; compare results."""
+"""Run a job on Spark and its reference SQL in DuckDB on the same tables; compare results."""
 
 from __future__ import annotations
 
@@ -56,12 +56,12 @@ def compare(spark, fn, sql: str, sf_dir: str, con=None) -> tuple[bool, str]:
     names = rel.columns
     missing = [c for c in cols if c not in names]
     if missing:
-        return False, f"oracle lacks columns {missing}"
+        return False, f"the SQL lacks columns {missing}"
     idx = [names.index(c) for c in cols]
     want = Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
     if got == want:
         return True, f"{sum(got.values())} rows"
     extra = list((got - want).items())[:3]
     lack = list((want - got).items())[:3]
-    return False, (f"spark {sum(got.values())} rows, oracle {sum(want.values())} rows; "
-                   f"only in spark {extra}; only in oracle {lack}")
+    return False, (f"spark {sum(got.values())} rows, SQL {sum(want.values())} rows; "
+                   f"only in spark {extra}; only in SQL {lack}")
