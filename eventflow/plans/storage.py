@@ -15,5 +15,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     2^k times. The written table also survives lost executors.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
