@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import slices, text_bytes
+from eventflow.llm.words import map_texts, slices, text_bytes
 from eventflow.plans.tables import read_table
 
 WINDOW = 256
@@ -112,7 +112,7 @@ def fit_languages(docs: DataFrame, most: int = 4000, per_text: int = 4) -> Netwo
                 [batch.column("lang").take(pa.array(owners[rows])), pa.array([cut[i].tobytes() for i in rows], pa.binary())],
                 ["lang", "bytes"])
 
-    found = chosen.mapInArrow(run, "lang string, bytes binary").toArrow()
+    found = map_texts(chosen, run, "lang string, bytes binary").toArrow()
     names = found.column("lang").to_numpy()
     languages, labels = np.unique(names.astype(str), return_inverse=True)
     batches = np.frombuffer(b"".join(found.column("bytes").to_pylist()), np.uint8).reshape(-1, WINDOW)
@@ -135,8 +135,8 @@ def identify(docs: DataFrame, net: Network) -> DataFrame:
                  pa.array(np.minimum(total.max(1) / counts, 1.0))], ["doc_id", "lettered", "lang_pred", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    found = docs.select("doc_id", "text", lettered).mapInArrow(
-        run, "doc_id long, lettered boolean, lang_pred string, score double")
+    found = map_texts(
+        docs.select("doc_id", "text", lettered), run, "doc_id long, lettered boolean, lang_pred string, score double")
     return found.select("doc_id", F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))
 

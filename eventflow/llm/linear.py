@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import hash_words, lower_ascii, slices, split_words
+from eventflow.llm.words import hash_words, lower_ascii, map_texts, slices, split_words
 from eventflow.plans.storage import materialize
 
 BUCKETS = 1 << 20
@@ -71,7 +71,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int,
 
     # the labels are few by construction, whatever the size of the table
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    found = materialize(joined.mapInArrow(run, "label int, features array<int>, changed array<int>"), "features")
+    found = materialize(map_texts(joined, run, "label int, features array<int>, changed array<int>"), "features")
     least = max(3, found.count() // 1000)  # what fewer than one text in a thousand has can't earn a weight
     used = (found.select(F.explode("features").alias("bucket")).groupBy("bucket").count()
             .where(F.col("count") >= least).select("bucket").toArrow().column("bucket").to_numpy())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components
-from eventflow.llm.words import BASE, hash_words, lower_ascii, mix, slices, split_words
+from eventflow.llm.words import BASE, hash_words, lower_ascii, map_texts, mix, slices, split_words
 from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
@@ -155,8 +155,9 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     whose groups still differ are compared with each other. A text without words is linked with
     nothing. Rows that share a doc_id count as one document, rows without one stand alone and are kept.
     """
-    signed = materialize(docs.select("doc_id", "text").mapInArrow(
-        _signatures(width), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+    signed = materialize(map_texts(
+        docs.select("doc_id", "text"), _signatures(width),
+        "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     classes = materialize(filled.drop("bands").join(first, "set_key").select("doc_id", "class_id", "n_shingles"),
@@ -167,8 +168,8 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     members = materialize(banded.join(shared.where("first < last").select("band", "first"), "band"), "members")
     candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = materialize(candidates.select("doc_id", "text").mapInArrow(
-        _sets(width), "doc_id long, shingles array<long>"), "sets")
+    sets = materialize(map_texts(
+        candidates.select("doc_id", "text"), _sets(width), "doc_id long, shingles array<long>"), "sets")
 
     tried = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = materialize(confirmed(tried, sets, percent), "confirmed")

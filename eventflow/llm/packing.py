@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.tokens import token_ids
-from eventflow.llm.words import slices
+from eventflow.llm.words import map_texts, slices
 from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
@@ -48,8 +48,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
 
     ``end`` closes each document; a null text holds nothing else. Only documents over ``capacity`` are cut.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        _pieces(tokenizer, capacity, end), "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(
+        docs.select("doc_id", "text"), _pieces(tokenizer, capacity, end),
+        "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

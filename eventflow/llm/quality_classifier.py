@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.linear import Sample, fit_sparse, labelled_features, sigmoid, spread, text_scores
-from eventflow.llm.words import slices
+from eventflow.llm.words import map_texts, slices
 from eventflow.plans.tables import read_table
 
 LEAST_GAP = 0.5  # between the thresholds of adjacent grades
@@ -82,7 +82,7 @@ def grade_texts(docs: DataFrame, model: Grader, least: int = 1, chance: float =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(reach.sum(1)), pa.array(reached)],
                                              [*batch.schema.names, *names])
 
-    graded = docs.drop(*names, "selected").mapInArrow(run, f"{schema}, expected_grade double, reaches double")
+    graded = map_texts(docs.drop(*names, "selected"), run, f"{schema}, expected_grade double, reaches double")
     return graded.withColumn("selected", F.col("reaches") >= chance)
 
 

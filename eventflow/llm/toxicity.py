@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.linear import Sample, fit_sparse, labelled_features, sigmoid, spread, text_scores
-from eventflow.llm.words import slices
+from eventflow.llm.words import map_texts, slices
 from eventflow.plans.tables import read_table
 
 # Neutral words for groups of people. A mention is swapped for the next one of its own line.
@@ -91,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: Classifier, threshold: float = 0.3) -
             scores = sigmoid(text_scores(batch.column("text").fill_null(""), weights) + model.bias)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    scored = map_texts(docs.select("doc_id", "text"), run, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from eventflow.llm.packing import END, default_tokenizer
 from eventflow.llm.tokens import token_ids
-from eventflow.llm.words import BASE, mix, slices
+from eventflow.llm.words import BASE, map_texts, mix, slices
 from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 from eventflow.session import new_work_dir
@@ -77,7 +77,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH, end:
 
     Documents follow each other, each closed by ``end``; the last sequence of a part is filled up with it.
     """
-    return docs.select("text").mapInArrow(_sequences(tokenizer, length, end), "part long, number long, tokens binary")
+    return map_texts(docs.select("text"), _sequences(tokenizer, length, end), "part long, number long, tokens binary")
 
 
 def _write_shard(folder: str, records: int):

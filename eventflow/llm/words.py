@@ -5,14 +5,16 @@ A word is a run of characters other than the six ASCII blanks (space, tab to car
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1_000_000
+BATCH_BYTES = 4_000_000
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -26,6 +28,17 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``docs.mapInArrow(run, schema)`` with batches of BATCH_BYTES, or one longer text.
+
+    Spark's own limit lets a batch of texts grow to 64 MB, which each task then holds several times over:
+    as vectors, as a message and in Python. The lower limit stays set for the session.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.mapInArrow(run, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of ``text``, or one longer text."""
     for batch in batches:
