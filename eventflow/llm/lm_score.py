@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import slices, text_bytes
+from eventflow.llm.words import map_texts, slices, text_bytes
 from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
 ORDER = 5  # at most 7, so that an n-gram fits a long as it is
 BACKOFF = 0.4
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 5_000_000  # more than a batch holds, unless a very long text is in it
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -55,8 +55,10 @@ def _explode(order: int):
             for block, texts in zip(batch.column("block"), batch.column("texts")):
                 grams, _ = byte_grams(texts.values, order)
                 counts = np.bincount(grams.indices.to_numpy(), minlength=len(grams.dictionary))
+                found = grams.dictionary.to_numpy()
+                place = np.argsort(found)  # neighbours that begin alike take less room on disk
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(counts), block.as_py())), grams.dictionary, pa.array(counts)],
+                    [pa.array(np.full(len(counts), block.as_py())), pa.array(found[place]), pa.array(counts[place])],
                     ["block", "gram", "n"])
     return run
 
@@ -104,10 +106,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
 
     Higher means likelier. A null or empty text has log_score 0 and no per_byte.
     """
-    blocks = materialize(docs.select("doc_id", "text").mapInArrow(
-        _blocks, "block long, doc_ids array<long>, texts array<string>"), "blocks")
-    grams = materialize(blocks.select("block", "texts").mapInArrow(
-        _explode(order), "block long, gram long, n long"), "grams")
+    blocks = materialize(map_texts(
+        docs.select("doc_id", "text"), _blocks, "block long, doc_ids array<long>, texts array<string>"), "blocks")
+    grams = materialize(map_texts(
+        blocks.select("block", "texts"), _explode(order), "block long, gram long, n long"), "grams")
     counts = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
     values = gram_scores(counts, order, backoff).withColumn("score", F.col("score").cast("float"))
     known = grams.select("block", "gram").join(values, "gram")
