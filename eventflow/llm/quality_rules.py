@@ -60,12 +60,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _estimates(sums: DataFrame) -> DataFrame:
-    """Centre and triangular spread of each cell, from the counts, sums and sums of products of its rows."""
+    """Centre and triangular spread of each cell and start, from the counts, sums and sums of products of its rows."""
     mean = {a: F.col(f"s_{a}") / F.col("rows") for a in NAMES}
     spread = {(a, b): F.col(f"s_{a}_{b}") / F.col("rows") - mean[a] * mean[b] for a, b in PAIRS}
     for a in NAMES:
         spread[a, a] = F.greatest(spread[a, a], F.lit(0.0)) + F.lit(VECTOR[a][1] ** 2)
-    table = sums.select("cell", *(m.alias(f"m_{a}") for a, m in mean.items()),
+    table = sums.select("cell", "start", *(m.alias(f"m_{a}") for a, m in mean.items()),
                         *(c.alias(f"v_{a}_{b}") for (a, b), c in spread.items()))
     low: dict[tuple[str, str], Column] = {}
     for i, a in enumerate(NAMES):  # one projection per row of the triangle keeps the expressions short
@@ -73,7 +73,7 @@ def _estimates(sums: DataFrame) -> DataFrame:
         low_row = _cholesky_row(a, i, low)
         table = table.withColumns({f"l_{a}_{b}": c for (a, b), c in low_row.items()})
         low |= low_row
-    return table.select("cell", *(f"m_{a}" for a in NAMES), *(f"l_{a}_{b}" for a, b in PAIRS))
+    return table.select("cell", "start", *(f"m_{a}" for a in NAMES), *(f"l_{a}_{b}" for a, b in PAIRS))
 
 
 def _cholesky_row(a: str, i: int, low: dict[tuple[str, str], Column]) -> dict[tuple[str, str], Column]:
@@ -103,26 +103,51 @@ def _sums(rows: DataFrame, *keys: str) -> DataFrame:
         *(F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for a, b in PAIRS))
 
 
-def mcd_estimates(vectors: DataFrame, majority: float = 0.75, steps: int = 6) -> DataFrame:
+def _starts(vectors: DataFrame) -> DataFrame:
+    """Three first estimates of each cell: from its rows as they are, and from two views that bound what a row can do.
+
+    Figures are measured from the cell's medians in units of the median deviation. One view flattens each
+    figure on its own, the other pulls whole vectors into the unit sphere.
+    """
+    middle = vectors.groupBy("cell").agg(*(F.percentile_approx(a, 0.5).alias(f"c_{a}") for a in NAMES))
+    middles = [f"c_{a}" for a in NAMES]
+    units = vectors.join(middle, "cell").groupBy("cell", *middles).agg(*(
+        F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(a) - F.col(f"c_{a}")), 0.5), F.lit(VECTOR[a][1])).alias(f"u_{a}")
+        for a in NAMES))
+    far = {a: (F.col(a) - F.col(f"c_{a}")) / F.col(f"u_{a}") for a in NAMES}
+    length = F.greatest(F.sqrt(sum((z * z for z in far.values()), F.lit(0.0))), F.lit(1.0))
+    views = [{a: F.col(a) for a in NAMES},
+             {a: F.col(f"c_{a}") + F.col(f"u_{a}") * F.tanh(z) for a, z in far.items()},
+             {a: F.col(f"c_{a}") + F.col(f"u_{a}") * z / length for a, z in far.items()}]
+    rows = vectors.join(materialize(units, "units"), "cell").select("cell", F.explode(F.array(*(
+        F.struct(F.lit(i).alias("start"), *(c.alias(a) for a, c in view.items())) for i, view in enumerate(views)))).alias("view"))
+    return _estimates(_sums(rows.select("cell", "view.*"), "cell", "start"))
+
+
+def mcd_estimates(vectors: DataFrame, majority: float = 0.5, steps: int = 6) -> DataFrame:
     """Minimum-covariance-determinant centre and spread of each ``cell`` of ``vectors``.
 
-    Starts from all rows and repeats the concentration step: keep the share ``majority`` of the
-    cell's rows that lie nearest to the last estimate, and estimate again from those. The nearest
-    rows are found from sums per fine step of the distance, so each round is one aggregation whose
-    groups are small however many rows a cell has; the last step is taken whole.
+    From each of several starts, repeats the concentration step: keep the share ``majority`` of the
+    cell's rows that lie nearest to the last estimate, and estimate again from those. Of the results, the
+    one with the least determinant stays. Small cells keep some rows more, so that the rows kept span all
+    figures. The nearest rows are found from sums per fine step of the distance, so each round is one
+    aggregation whose groups are small however many rows a cell has; of the last step, each row counts in part.
     """
-    found = materialize(_estimates(_sums(vectors, "cell")), "mcd")
+    found = materialize(_starts(vectors), "mcd")
     for _ in range(steps):
         step = F.floor(F.log2(_distance() + 1e-6) * 16).cast("int")
-        near = _sums(vectors.join(found, "cell").withColumn("step", step), "cell", "step")
-        before = F.sum("rows").over(Window.partitionBy("cell").orderBy("step"))
-        total = F.sum("rows").over(Window.partitionBy("cell"))
-        near = (near.withColumn("before", before - F.col("rows")).withColumn("total", total)
-                .where(F.col("before") < majority * F.col("total")))
-        sums = near.groupBy("cell").agg(*(F.sum(c).alias(c) for c in near.columns
-                                          if c == "rows" or c.startswith("s_")))
+        near = _sums(vectors.join(found, "cell").withColumn("step", step), "cell", "start", "step")
+        own = Window.partitionBy("cell", "start")
+        total = F.sum("rows").over(own)
+        wanted = F.greatest(majority * total, F.least(total, (total + len(NAMES) + 1) / 2))
+        room = wanted - (F.sum("rows").over(own.orderBy("step")) - F.col("rows"))
+        near = near.withColumn("part", F.least(room / F.col("rows"), F.lit(1.0))).where("part > 0")
+        sums = near.groupBy("cell", "start").agg(*(F.sum(F.col(c) * F.col("part")).alias(c) for c in near.columns
+                                                   if c == "rows" or c.startswith("s_")))
         found = materialize(_estimates(sums), "mcd")
-    return found
+    size = sum((F.log(f"l_{a}_{a}") for a in NAMES), F.lit(0.0))
+    best = found.groupBy("cell").agg(F.min(F.struct(size.alias("size"), *found.columns[1:])).alias("best"))
+    return best.select("cell", *(f"best.{c}" for c in found.columns[2:]))
 
 
 def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,

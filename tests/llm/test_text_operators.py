@@ -51,6 +51,13 @@ def test_outliers_are_rejected_and_regular_texts_kept(make_docs):
     assert all(kept[i] for i in range(300)) and not any(kept[i] for i in range(300, 310))
 
 
+def test_a_third_of_equal_outliers_is_rejected(make_docs):
+    rng = random.Random(7)
+    odd = " ".join(w + "###%%" for w in prose(rng, 150).split())  # made up
+    rows = [(i, prose(rng, 150) if i % 3 else odd, "en", "a") for i in range(300)]
+    assert all(r.kept == (r.doc_id % 3 > 0) for r in quality_rules.apply_rules(make_docs(rows)).collect())
+
+
 def test_exact_groups_over_several_blocks(spark, make_docs, monkeypatch):
     monkeypatch.setattr(exact_dedup, "COMMON_ROWS", 3)
     texts = ["", None, "ab" * 40, "ab" * 40 + "c", "x" * 33, "ab" * 40, "x" * 33, "", "q"] + ["many copies " * 5] * 9
