@@ -1,9 +1,9 @@
-"""Language-model scores of whole texts: stupid backoff over n-grams of bytes, from tables of counts.
+"""Language-model scores of whole texts: stupid backoff over n-grams of words, from a table of counts.
 
-The corpus is its own model. Documents are held in blocks; each block lists its distinct n-grams once,
-and everything between, counting, the scores of all n-grams and their way back, is joins and
-aggregations partitioned by n-gram. An n-gram that occurs once in the corpus is known from the scored text
-alone and counts as unseen, so that a text can't vouch for itself.
+The corpus is its own model. Documents are held in blocks; each block lists its distinct n-grams of every
+order once. They are counted by n-gram over the corpus, and the counts above 1 go back to the blocks that hold
+the n-gram. An n-gram that occurs once in the corpus is known from the scored text alone and counts as
+unseen, so that a text can't vouch for itself.
 """
 
 from __future__ import annotations
@@ -13,32 +13,35 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import map_texts, slices, text_bytes
+from eventflow.llm.words import BASE, hash_words, map_texts, mix, slices, split_words
 from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
-ORDER = 5  # at most 7, so that an n-gram fits a long as it is
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 5_000_000  # more than a batch holds, unless a very long text is in it
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The n-gram that ends at each byte, as a number, and where each text begins and the last ends.
+def word_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each length up to ``order`` the hashed n-gram that ends at each word; each word's place in its text; and
+    where each text's words begin and the last end.
 
-    Before its first byte, a text is taken to hold zeros.
+    An n-gram longer than the words so far doesn't exist; what stands in its place has no meaning.
     """
-    data, at = text_bytes(texts)
-    grams = data.astype(np.int64)
-    begins = at[:-1]
-    earlier = data.copy()  # the byte ``back`` places before each, within the same text
-    for back in range(1, order):
-        earlier[1:] = earlier[:-1].copy()
-        earlier[begins[begins < len(data)]] = 0
-        grams |= earlier.astype(np.int64) << (8 * back)
-    return pa.array(grams).dictionary_encode(), at
+    words = split_words(texts)
+    (single,) = hash_words(words)
+    sizes = np.diff(words.rows)
+    place = np.arange(len(single)) - np.repeat(words.rows[:-1], sizes)
+    grams = [single]
+    for length in range(2, order + 1):
+        longer = single.copy()
+        longer[1:] = mix(grams[-1][:-1] * BASE + single[1:] + np.uint64(length))
+        grams.append(longer)
+    return [g.view(np.int64) for g in grams], place, words.rows
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,68 +56,55 @@ def _explode(order: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch.column("block"), batch.column("texts")):
-                grams, _ = byte_grams(texts.values, order)
-                counts = np.bincount(grams.indices.to_numpy(), minlength=len(grams.dictionary))
-                found = grams.dictionary.to_numpy()
-                place = np.argsort(found)  # neighbours that begin alike take less room on disk
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(counts), block.as_py())), pa.array(found[place]), pa.array(counts[place])],
-                    ["block", "gram", "n"])
+                grams, place, _ = word_grams(texts.values, order)
+                for length, own in enumerate(grams, 1):
+                    found, counts = np.unique(own[place >= length - 1], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), block.as_py())), pa.array(found), pa.array(counts),
+                         pa.array(np.full(len(found), length == 1))], ["block", "gram", "n", "single"])
     return run
 
 
-def gram_scores(counts: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
-    """gram and score (natural logarithm) from ``counts`` (gram, n) of the highest order.
-
-    A gram seen at least twice scores its share among all grams that begin alike; any other scores
-    ``backoff`` times the score of the gram without its first byte. Lower orders are summed from higher ones.
-    """
-    total = F.lit(float(counts.agg(F.sum("n")).first()[0] or 1))
-    scores = None
-    for length in range(1, order + 1):
-        own = F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1))
-        table = counts if length == order else counts.groupBy(own.alias("gram")).agg(F.sum("n").alias("n"))
-        if scores is None:
-            scores = table.select("gram", F.log(F.col("n") / total).alias("score"))
-            continue
-        table = table.withColumns({"before": F.shiftright("gram", 8),
-                                   "rest": F.col("gram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))})
-        context = table.groupBy("before").agg(F.sum("n").alias("all"))
-        lower = scores.select(F.col("gram").alias("rest"), F.col("score").alias("lower"))
-        scores = table.join(context, "before").join(lower, "rest").select("gram", F.when(
-            F.col("n") > 1, F.log(F.col("n") / F.col("all"))).otherwise(F.col("lower") + float(np.log(backoff))).alias("score"))
-        scores = materialize(scores, "gram-scores")
-    return scores
-
-
-def _sum_scores(order: int):
-    def run(blocks: pa.Table, scores: pa.Table) -> pa.Table:
+def _sum_scores(order: int, backoff: float, total: int):
+    def run(blocks: pa.Table, counts: pa.Table) -> pa.Table:
         """The summed scores of each document of one block."""
         ids, texts = (blocks.column(c).combine_chunks().flatten() for c in ("doc_ids", "texts"))
-        grams, at = byte_grams(texts, order)
-        known, values = scores.column("gram").to_numpy(), scores.column("score").to_numpy()
-        place = np.argsort(known)
-        found = place[np.searchsorted(known, grams.dictionary.to_numpy(), sorter=place)] if len(known) else place
-        each = np.append(values[found].astype(float)[grams.indices.to_numpy()], 0.0)
-        sums = np.where(np.diff(at) > 0, np.add.reduceat(each, at[:-1]), 0.0)
-        return pa.table({"doc_id": ids, "n_bytes": pa.array(np.diff(at)), "log_score": pa.array(sums)})
+        grams, place, rows = word_grams(texts, order)
+        known, values = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
+        sort = np.argsort(known)
+        known, values = np.append(known[sort], 0), np.append(values[sort], 1)
+        each, before = np.zeros(len(place)), None
+        for length, own in enumerate(grams, 1):
+            at = np.searchsorted(known[:-1], own)
+            n = np.where(known[at] == own, values[at], 1)
+            if before is None:
+                each = np.log(n / total)
+            else:
+                context = np.append(1, before[:-1])[:len(n)]
+                longer = np.where(n > 1, np.log(n / context), each + np.log(backoff))
+                each = np.where(place >= length - 1, longer, each)
+            before = n
+        sums = np.diff(np.append(0.0, np.cumsum(each))[rows])
+        sizes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
+        return pa.table({"doc_id": ids, "n_bytes": sizes, "log_score": pa.array(sums)})
     return run
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
-    """doc_id, n_bytes, log_score (sum over the whole text) and per_byte for every row of ``docs``.
+    """doc_id, n_bytes, log_score (sum over the words of the whole text) and per_byte for every row of ``docs``.
 
-    Higher means likelier. A null or empty text has log_score 0 and no per_byte.
+    A word scores the share it has among all words that follow the same ``order`` - 1 words, if that n-gram was seen
+    at least twice; otherwise ``backoff`` times its score after one word less. Higher means likelier. A text
+    without words has log_score 0, a null or empty one no per_byte.
     """
     blocks = materialize(map_texts(
         docs.select("doc_id", "text"), _blocks, "block long, doc_ids array<long>, texts array<string>"), "blocks")
     grams = materialize(map_texts(
-        blocks.select("block", "texts"), _explode(order), "block long, gram long, n long"), "grams")
-    counts = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
-    values = gram_scores(counts, order, backoff).withColumn("score", F.col("score").cast("float"))
-    known = grams.select("block", "gram").join(values, "gram")
-    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _sum_scores(order), "doc_id long, n_bytes long, log_score double")
+        blocks.select("block", "texts"), _explode(order), "block long, gram long, n long, single boolean"), "grams")
+    total = grams.where("single").agg(F.sum("n")).first()[0] or 1
+    counts = grams.select("block", "gram", F.sum("n").over(Window.partitionBy("gram")).alias("n")).where("n > 1")
+    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        _sum_scores(order, backoff, total), "doc_id long, n_bytes long, log_score double")
     return scored.withColumn("per_byte", F.try_divide("log_score", "n_bytes"))
 
 

@@ -143,22 +143,19 @@ def test_training_order_round_trip(spark, odd_docs, tmp_path):
 
 
 def test_backoff_scores_match_a_plain_model(make_docs):
-    texts = ["abab", "abc", "", "bca", "zab"]
-    padded = [b"\0\0" + t.encode() for t in texts]
-    counts = [Counter(p[i - n + 1:i + 1] for p in padded for i in range(2, len(p))) for n in (1, 2, 3)]
+    texts = ["a b a b", "a b c", "", "b c a", "z a b", "  ", "c b a b c"]
+    split = [t.split() for t in texts]
+    counts = Counter(tuple(w[i:i + n]) for w in split for n in (1, 2, 3) for i in range(len(w) - n + 1))
 
     def score(gram):
-        n = len(gram)
-        if n == 1:
-            return counts[0][gram] / sum(counts[0].values())
-        if counts[n - 1][gram] > 1:
-            return counts[n - 1][gram] / sum(c for g, c in counts[n - 1].items() if g[:-1] == gram[:-1])
-        return 0.4 * score(gram[1:])
+        if len(gram) == 1:
+            return counts[gram] / sum(map(len, split))
+        return counts[gram] / counts[gram[:-1]] if counts[gram] > 1 else 0.4 * score(gram[1:])
 
     found = {r.doc_id: r.log_score for r in lm_score.score_documents(
         make_docs([(i, t, "en", "a") for i, t in enumerate(texts)]), order=3).collect()}
-    for i, p in enumerate(padded):
-        assert found[i] == pytest.approx(sum(np.log(score(p[k - 2:k + 1])) for k in range(2, len(p))), abs=1e-4)
+    for i, words in enumerate(split):
+        assert found[i] == pytest.approx(sum(np.log(score(tuple(words[max(0, k - 2):k + 1]))) for k in range(len(words))), abs=1e-9)
 
 
 def test_toxicity_ignores_whom_a_text_mentions(spark, make_docs):
