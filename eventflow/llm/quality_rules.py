@@ -151,13 +151,14 @@ def mcd_estimates(vectors: DataFrame, majority: float = 0.5, steps: int = 6) ->
 
 
 def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                min_cell: int = 200, max_distance: float = 36.0) -> DataFrame:
+                min_cell: int = 40, max_distance: float = 36.0) -> DataFrame:
     """doc_id, lang, source, the text statistics, base_failed, distance and kept for every document.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of them
     repeated. Others are kept if their squared distance is at most ``max_distance``. Only texts that
     pass the base rules shape the estimates. Cells under ``min_cell`` such rows share one estimate; if
-    all of them together are fewer, they are kept. Null languages and sources form cells of their own.
+    all of them together are fewer, they are judged by the estimate over all rows. Null languages and
+    sources form cells of their own.
     """
     stats = materialize(text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text"), "stats")
     failed = ((F.col("n_words") < min_words)
@@ -174,9 +175,11 @@ def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int =
     vectors = materialize(placed.withColumns({
         name: F.when(~F.col("base_failed"), F.expr(e)) for name, (e, _) in VECTOR.items()}), "vectors")
     regular = vectors.where(~F.col("base_failed")).select("cell", *NAMES)
-    found = mcd_estimates(regular)
-    enough = regular.groupBy("cell").count().where(F.col("count") >= min_cell).select("cell")
-    judged = vectors.join(found.join(enough, "cell"), "cell", "left").withColumn("distance", _distance())
+    if regular.where("cell = 0").count() < min_cell:
+        shaping = regular.where("cell <> 0").unionByName(regular.withColumn("cell", F.lit(0).cast("long")))
+    else:
+        shaping = regular
+    judged = vectors.join(mcd_estimates(shaping), "cell", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"), "distance", "lang", "source")

@@ -58,6 +58,14 @@ def test_a_third_of_equal_outliers_is_rejected(make_docs):
     assert all(r.kept == (r.doc_id % 3 > 0) for r in quality_rules.apply_rules(make_docs(rows)).collect())
 
 
+def test_outliers_of_small_tables_and_cells_are_rejected(make_docs):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 150), "en", "a") for i in range(60)]
+    # made up: three odd texts in the same cell and three in a cell of their own
+    rows += [(60 + i, " ".join(w + "###%%" for w in prose(rng, 150).split()), "en", "ab"[i % 2]) for i in range(6)]
+    assert all(r.kept == (r.doc_id < 60) for r in quality_rules.apply_rules(make_docs(rows)).collect())
+
+
 def test_exact_groups_over_several_blocks(spark, make_docs, monkeypatch):
     monkeypatch.setattr(exact_dedup, "COMMON_ROWS", 3)
     texts = ["", None, "ab" * 40, "ab" * 40 + "c", "x" * 33, "ab" * 40, "x" * 33, "", "q"] + ["many copies " * 5] * 9
