@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.udfs import register_token_table_function, token_structs
 from eventflow.operators.joins import lateral_tokens
 from eventflow.operators.tables import register_view
+from eventflow.plans.storage import materialize
 from eventflow.plans.tables import read_table
 
 TABLE = "basket_entries"
@@ -64,3 +65,24 @@ def product_tokens_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     entries(spark, base_dir).createOrReplaceTempView("basket_entries")
     return spark.sql(f"SELECT b.entry_id, t.word, t.length "
                      f"FROM basket_entries b, LATERAL {name}(b.product) t")
+
+
+def token_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of tokens that share an entry, with their numbers of entries and how much likelier they meet than by chance.
+
+    Pairs are counted by pair, so a common token's pairs spread over all tasks; they are written before its own
+    count is joined, so that Spark can split the join where one token has very many partners.
+    """
+    tokens = F.array_sort(F.array_distinct(F.transform(token_structs("product"), lambda t: t["word"])))
+    listed = materialize(entries(spark, base_dir).select(tokens.alias("tokens")).where(F.size("tokens") > 0), "basket-tokens")
+    partners = F.transform("tokens", lambda a, i: F.transform(
+        F.slice("tokens", i + 2, F.size("tokens")), lambda b: F.struct(a.alias("token_a"), b.alias("token_b"))))
+    pairs = materialize(listed.select(F.explode(partners).alias("own")).select(F.inline("own"))
+                        .groupBy("token_a", "token_b").agg(F.count(F.lit(1)).alias("n_both")), "token-pairs")
+    counts = materialize(listed.select(F.explode("tokens").alias("token")).groupBy("token")
+                         .agg(F.count(F.lit(1)).alias("n")), "token-counts")
+    n = listed.count()
+    return (pairs.join(counts.select(F.col("token").alias("token_a"), F.col("n").alias("n_a")), "token_a")
+            .join(counts.select(F.col("token").alias("token_b"), F.col("n").alias("n_b")), "token_b")
+            .select("token_a", "token_b", "n_both", "n_a", "n_b",
+                    (F.col("n_both").cast("double") * n / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))

@@ -28,3 +28,12 @@ TYPED_RESULTS = """
     SELECT entry_id, amount, {'user_id': user_id, 'amount': amount} AS pair,
            {'user_id': user_id, 'product': product, 'amount': amount} AS record
     FROM basket_entries WHERE amount < 3000"""
+TOKEN_AFFINITY = f"""
+    WITH e AS (SELECT entry_id, unnest(list_distinct({TOKEN_LIST})) AS token FROM basket_entries
+               WHERE product IS NOT NULL AND NOT contains(product, 'recall')),
+         c AS (SELECT token, count(*) AS n FROM e GROUP BY 1),
+         p AS (SELECT a.token AS token_a, b.token AS token_b, count(*) AS n_both
+               FROM e a JOIN e b ON a.entry_id = b.entry_id AND a.token < b.token GROUP BY 1, 2)
+    SELECT token_a, token_b, n_both, ca.n AS n_a, cb.n AS n_b,
+           n_both::DOUBLE * (SELECT count(DISTINCT entry_id) FROM e) / (ca.n::DOUBLE * cb.n) AS lift
+    FROM p JOIN c ca ON ca.token = token_a JOIN c cb ON cb.token = token_b"""

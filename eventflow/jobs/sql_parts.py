@@ -28,3 +28,10 @@ def bucket(expr: str, seconds: int) -> str:
 
 def run_over(part: str) -> str:
     return f"OVER (PARTITION BY {part} ORDER BY arrival_seq ROWS UNBOUNDED PRECEDING)"
+
+
+def rendered(pattern: str, time: str) -> str:
+    """``time`` rendered with a column of datetime patterns."""
+    for letters, code in [("yyyy", "%Y"), ("MM", "%m"), ("dd", "%d"), ("HH", "%H"), ("mm", "%M"), ("ss", "%S"), ("EEE", "%a")]:
+        pattern = f"replace({pattern}, '{letters}', strftime({time}, '{code}'))"
+    return pattern

@@ -1,6 +1,6 @@
 """What the jobs of ``visits`` return, as SQL over the same tables; a constant is named for its job."""
 
-from eventflow.jobs.sql_parts import VISITS, TRADES, OUTER_BLANKS, ts, bucket, run_over
+from eventflow.jobs.sql_parts import VISITS, TRADES, OUTER_BLANKS, ts, bucket, run_over, rendered
 
 RUNNING_TRADE_TOTALS = f"""
         SELECT arrival_seq, client_name, sum(amount) {run_over('client_name')}::BIGINT AS amount_total,
@@ -127,10 +127,7 @@ RULE_FORMATTED_VISITS = f"""
          j AS (SELECT v.visit_id, make_timestamp(epoch_us(v.visit_time)) AS t, r.rule_id, r.pattern
                FROM {VISITS} v ASOF JOIN r ON v.visit_time >= r.valid_from)
     SELECT visit_id, rule_id,
-           replace(replace(replace(replace(replace(replace(replace(pattern,
-             'yyyy', strftime(t, '%Y')), 'MM', strftime(t, '%m')), 'dd', strftime(t, '%d')),
-             'HH', strftime(t, '%H')), 'mm', strftime(t, '%M')), 'ss', strftime(t, '%S')),
-             'EEE', strftime(t, '%a')) AS formatted
+           {rendered('pattern', 't')} AS formatted
     FROM j WHERE pattern IS NOT NULL AND regexp_replace(pattern, {OUTER_BLANKS}, '', 'g') <> ''"""
 SESSION_TRADE_CONVERSION = f"""
     WITH ss AS ({SESSIONS})

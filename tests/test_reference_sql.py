@@ -4,12 +4,13 @@ import pandas as pd
 import pytest
 from compare import compare, duck
 
-from eventflow.jobs import (baskets, baskets_sql, devices, devices_sql, feeds, feeds_sql, reports, reports_sql, texts,
-                            texts_sql, visits, visits_sql)
+from eventflow.jobs import (baskets, baskets_sql, devices, devices_sql, feeds, feeds_sql, reports, reports_sql, sql_parts,
+                            texts, texts_sql, traffic, traffic_sql, visits, visits_sql)
 
 PAIRS = [(getattr(jobs, name.lower()), sql) for jobs, module in [
     (baskets, baskets_sql), (devices, devices_sql), (feeds, feeds_sql), (reports, reports_sql), (texts, texts_sql),
-    (visits, visits_sql)] for name, sql in vars(module).items() if name.isupper() and callable(getattr(jobs, name.lower(), None))]
+    (traffic, traffic_sql), (visits, visits_sql)] for name, sql in vars(module).items()
+    if name.isupper() and name not in vars(sql_parts) and callable(getattr(jobs, name.lower(), None))]
 
 
 @pytest.fixture(scope="module")
