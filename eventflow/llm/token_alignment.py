@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,32 +30,34 @@ from eventflow.plans.tables import read_table
 
 BLOCK_BYTES = 3_000_000
 CACHED_PIECES = 200_000
-JOINED_PIECES = 500
+JOINED_PIECES = 2000
 META = "▁"  # sentencepiece's sign for a blank
 VISIBLE = np.isin(np.arange(256), np.arange(0x21, 0x7F))
 AFTER_BLANK = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])  # bytes before the last one of Unicode blanks
 
 
-def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Index pairs (i, j) with ``a[i] == b[j]``, in order; both lists rise and end alike.
+def shared_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Index pairs (i, j) with ``a[i] == b[j]``, in order; both arrays rise and end alike.
 
-    From the middle of an interval outwards, each end of ``a`` is looked up in ``b`` by bisection. The first
-    common one cuts the interval in two; an interval without one is done.
+    From the middle of an interval outwards, an end of ``a`` is looked up in ``b`` by bisection. The first common
+    one cuts the interval in two; an interval without one is done. All open intervals take a step at a time.
     """
-    found, open_ = [(len(a) - 1, len(b) - 1)], [(0, len(a) - 1, 0, len(b) - 1)]
-    while open_:
-        a0, a1, b0, b1 = open_.pop()
-        middle = (a0 + a1) // 2
-        for k in range(a1 - a0 + 1):
-            i = middle + ((k + 1) // 2 if k % 2 else -(k // 2))
-            if not a0 <= i < a1:
-                continue
-            j = bisect_left(b, a[i], b0, b1)
-            if j < b1 and b[j] == a[i]:
-                found.append((i, j))
-                open_ += [(a0, i, b0, j), (i + 1, a1, j + 1, b1)]
-                break
-    return sorted(found)
+    found = [np.array([[len(a) - 1, len(b) - 1]])]
+    low, high, step = np.array([0]), np.array([len(a) - 1]), np.array([0])
+    while len(low):
+        i = (low + high) // 2 + np.where(step % 2, (step + 1) // 2, -(step // 2))
+        inside = (low <= i) & (i < high)
+        end = a[np.where(inside, i, 0)]
+        j = np.searchsorted(b, end)
+        cut = inside & (b[np.minimum(j, len(b) - 1)] == end)
+        found.append(np.column_stack([i[cut], j[cut]]))
+        on = ~cut & (step < high - low)
+        low, high, step = (np.concatenate([low[on], low[cut], i[cut] + 1]), np.concatenate([high[on], i[cut], high[cut]]),
+                           np.concatenate([step[on] + 1, np.zeros(2 * cut.sum(), np.int64)]))
+        some = low < high
+        low, high, step = low[some], high[some], step[some]
+    pairs = np.concatenate(found)
+    return pairs[np.argsort(pairs[:, 0])]
 
 
 class Aligner:
@@ -75,45 +76,54 @@ class Aligner:
             self.bytes_a[i] = bytes(signs[c] for c in token) if all(c in signs for c in token) else token.encode()
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(META, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, table))) for table in (self.bytes_a, self.bytes_b))
         self.known: dict[str, tuple[int, int, int, str, bytes]] = {}
 
-    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes]:
-        """Numbers of tokens and groups, the groups as text, and the pairs of tokens that end together."""
-        parts_a, parts_b, raw = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b], piece.encode()
-        if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
-            return -1, 0, 0, "", b""
-        cuts = shared_ends(np.cumsum([*map(len, parts_a)]).tolist(), np.cumsum([*map(len, parts_b)]).tolist())
-        groups, links, i0, j0 = [], [], 0, 0
-        for i, j in cuts:
-            groups.append(",".join(map(str, a[i0:i + 1])) + "|" + ",".join(map(str, b[j0:j + 1])))
-            links.append(a[i] << 32 | b[j])
+    def _learn(self, pieces: list[str], a: list[int], b: list[int]) -> bool:
+        """Align the tokens of ``pieces`` set one after the other; False if they can't be told apart or changed.
+
+        Of each piece: its numbers of tokens and groups, the groups as text, and the pairs of tokens that end together.
+        """
+        raw = "".join(pieces).encode()
+        if b"".join([self.bytes_a[i] for i in a]) != raw or b"".join([self.bytes_b[i] for i in b]) != raw:
+            return False
+        ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
+        after_a = np.cumsum(self.sizes_a[ids_a])
+        cuts = shared_ends(after_a, np.cumsum(self.sizes_b[ids_b]))
+        text_a, text_b, groups, i0, j0 = list(map(str, a)), list(map(str, b)), [], 0, 0
+        for i, j in cuts.tolist():
+            own_a = text_a[i] if i == i0 else ",".join(text_a[i0:i + 1])
+            groups.append(f"{own_a}|{text_b[j]}" if j == j0 else f"{own_a}|{','.join(text_b[j0:j + 1])}")
             i0, j0 = i + 1, j + 1
-        return len(a), len(b), len(cuts), ";".join(groups), np.array(links, np.int64).tobytes()
+        last_a, last_b = cuts.T
+        links = ids_a[last_a] << 32 | ids_b[last_b]
+        cut_ends, ends = after_a[last_a], np.cumsum([len(p.encode()) for p in pieces])
+        at = np.searchsorted(cut_ends, ends)
+        if (cut_ends[at] != ends).any():
+            return False
+        past = np.column_stack([last_a[at], last_b[at], at]) + 1
+        sizes = np.diff(past, axis=0, prepend=0).tolist()
+        g0 = 0
+        for piece, (n_a, n_b, n), g1 in zip(pieces, sizes, past[:, 2].tolist()):
+            self.known[piece] = n_a, n_b, n, ";".join(groups[g0:g1]), links[g0:g1].tobytes()
+            g0 = g1
+        return True
 
     def _encode(self, pieces: list[str]) -> None:
-        """Learn new pieces. Those that can stand in one text are encoded together and told apart by their bytes."""
+        """Learn new pieces: together where they can stand in one text, and one by one where not."""
         apart = [p for p in pieces if p[-1].isspace() or META in p or len(p) > 1000]
         alone = set(apart)
         together = [p for p in pieces if p not in alone]
         for begin in range(0, len(together), JOINED_PIECES):
             part = together[begin:begin + JOINED_PIECES]
             text = "".join(part)
-            ends = np.cumsum([len(p.encode()) for p in part])
-            cut = []
-            for ids, table in ((self.a.encode(text, add_special_tokens=False).ids, self.bytes_a),
-                               (self.b.encode(text[1:], num_threads=1), self.bytes_b)):
-                after = np.cumsum([len(table[i]) for i in ids])
-                at = np.searchsorted(after, ends)
-                cut.append((ids, [0, *(at + 1).tolist()], at[-1] < len(after) and (after[at] == ends).all()))
-            if not all(exact for _, _, exact in cut):
+            (a,) = self.a.encode_batch_fast([text], add_special_tokens=False)
+            if not self._learn(part, a.ids, self.b.encode(text[1:], num_threads=1)):
                 apart += part
-                continue
-            (a, at_a, _), (b, at_b, _) = cut
-            for k, piece in enumerate(part):
-                self.known[piece] = self._align(piece, a[at_a[k]:at_a[k + 1]], b[at_b[k]:at_b[k + 1]])
         for piece in apart:  # the model leads each text by a blank, but not an empty one
             b = self.b.encode(piece[1:], num_threads=1) if len(piece) > 1 else [self.b.piece_to_id(META)]
-            self.known[piece] = self._align(piece, self.a.encode(piece, add_special_tokens=False).ids, b)
+            if not self._learn([piece], self.a.encode(piece, add_special_tokens=False).ids, b):
+                self.known[piece] = -1, 0, 0, "", b""
 
     def aligned(self, pieces: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         new = [p for p in pieces if p not in self.known]
@@ -147,10 +157,8 @@ def cut_before_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.dictionary_encode(), np.searchsorted(starts, at)
 
 
-def _gather(parts: list[np.ndarray], index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``parts`` laid out in the order of ``index``, and where each begins and the last ends."""
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat = np.concatenate(parts) if parts else np.empty(0, np.int64)
+def _gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of ``flat``, of the given sizes, in the order of ``index``, and where each begins and the last ends."""
     lengths = sizes[index]
     after = np.concatenate([[0], np.cumsum(lengths)])
     begins = (np.cumsum(sizes) - sizes)[index]
@@ -179,10 +187,8 @@ def _align_blocks(path_a: str, path_b: str, with_groups: bool):
             hashes = [hashlib.sha256(g.as_buffer()).hexdigest() if g.as_buffer().size else "" for g in groups]
 
             # pairs are listed once per block; each text refers to them by number
-            pairs, numbers = np.unique(np.concatenate(
-                [np.frombuffer(k[4], np.int64) for k in known] or [np.empty(0, np.int64)]), return_inverse=True)
-            cuts = np.cumsum([len(k[4]) // 8 for k in known])[:-1] if known else []
-            links, after = _gather(np.split(numbers.astype(np.int32), cuts) if known else [], index)
+            pairs, numbers = np.unique(np.frombuffer(b"".join(k[4] for k in known), np.int64), return_inverse=True)
+            links, after = _gather(numbers.astype(np.int32), counts[:, 2], index)
             begins, ends = after[at[:-1]], after[at[1:]]
             uses = np.bincount(links[np.repeat(exact, ends - begins)], minlength=len(pairs))
             own = [links[b:e].tobytes() if ok else b"" for b, e, ok in zip(begins, ends, exact)]

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from eventflow.llm.token_alignment import Aligner, align_tokens, default_tokenizers, shared_ends
@@ -61,5 +62,6 @@ def test_shared_ends_are_all_found(seed):
     rng = random.Random(seed)
     last = rng.randrange(2, 200)
     a, b = (sorted({*rng.sample(range(1, last), rng.randrange(last - 1)), last}) for _ in range(2))
-    assert [a[i] for i, _ in shared_ends(a, b)] == sorted(set(a) & set(b))
-    assert all(a[i] == b[j] for i, j in shared_ends(a, b))
+    found = shared_ends(np.array(a), np.array(b)).tolist()
+    assert [a[i] for i, _ in found] == sorted(set(a) & set(b))
+    assert all(a[i] == b[j] for i, j in found)
