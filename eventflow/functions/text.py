@@ -80,5 +80,5 @@ def join_list(c: Column | str, sep: str) -> Column:
 def strict_int(c: Column | str) -> Column:
     """The INT value of text that is exactly ``-?digits`` within range, else null."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 

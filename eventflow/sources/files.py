@@ -7,7 +7,7 @@ the same folder; every writer appends, so earlier files are kept.
 from __future__ import annotations
 
 import re
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,36 +28,42 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.regexp_replace(file_path, "^.*?" + "\\Q" + _path_part(root) + "\\E", "")
 
 
-def numbered_lines(files: DataFrame, root: str) -> DataFrame:
-    """Turn whole-file rows (``value``, ``_metadata``) into ``file_path, line_no, line``.
+def _in_blocks(lines: DataFrame, root: str) -> DataFrame:
+    """Lines with their file and the offset of the part of the file that their task reads."""
+    return lines.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
-    Lines are split on '\\n' with text kept exactly (no trimming or normalisation); a
-    single final line break ends the last line rather than starting an empty one.
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` from lines in blocks (``file_path, block, line``), as the readers here give them.
+
+    A task reads a block from top to bottom, so a line's number is its place in the block plus the lines of the file's
+    earlier blocks. Only one row per block is needed to count those, and a large file is read by many tasks.
     """
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (files.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
-                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(blocks, ["file_path", "block"]).select(
+        "file_path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file below ``root`` with its file and 1-based line number.
+    """Every line of every file below ``root`` with its file and 1-based line number, in no fixed order.
 
-    Each file is read as one value (``wholetext``), so line numbers are exact; files are
-    read in parallel and the output order is not fixed.
+    Lines end at '\\n' only and are kept exactly, but for a byte order mark at the start of a file. A final line break
+    ends the last line rather than starting an empty one; an empty file has no lines.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(root, wholetext=True).select("value", "_metadata"))
-    return numbered_lines(files, root)
+    lines = spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n").select("value", "_metadata")
+    return numbered_lines(_in_blocks(lines, root))
 
 
 def stream_text_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The streaming form of ``read_text_folder``: new files only, each read once."""
+    """New files below ``root``, each read once, as lines in blocks; ``numbered_lines`` numbers each micro-batch."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(root, wholetext=True).select("value", "_metadata")
-    return numbered_lines(files, root)
+    return _in_blocks(reader.text(root, lineSep="\n").select("value", "_metadata"), root)
 
 
 # --- delimited text ---------------------------------------------------------------------
