@@ -15,9 +15,11 @@ from typing import Iterator, Mapping
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventflow.session import configure
+from eventflow.streaming.jobs import file_stream, first_deliveries
 
 
 def _frames(rows) -> pd.DataFrame:
@@ -161,6 +163,19 @@ def trailing_buffer_stream(spark: SparkSession, stream: DataFrame, key: str, seq
                       f"{work_dir}/checkpoint", trigger=trigger)
 
 
+def device_trailing_window(spark: SparkSession, readings_dir: str, work_dir: str, size: int = 10) -> DataFrame:
+    """First, last and number of each device's latest ``size`` readings, for every reading.
+
+    The first deliveries among all files present are found first; the buffers of the second stream then go on from
+    its checkpoint, also after a stop.
+    """
+    first_deliveries(spark, readings_dir, work_dir, "reading_id", max_files=None)
+    stream = file_stream(spark, f"{work_dir}/firsts", None).where("reading is not null")
+    buffers = trailing_buffer_stream(spark, stream, "device", "arrival_seq", "reading", size, f"{work_dir}/buffers")
+    return buffers.select("device", "arrival_seq", F.col("first_value").alias("first_reading"),
+                          F.col("last_value").alias("last_reading"), "size")
+
+
 def accumulate_reset_stream(spark: SparkSession, stream: DataFrame, key: str, seq: str,
                             value: str, work_dir: str,
                             trigger: Mapping[str, object] | None = None) -> DataFrame:
