@@ -69,7 +69,10 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, most: int = 10_000) -> Grade
 
 
 def grade_texts(docs: DataFrame, model: Grader, least: int = 1, chance: float = 0.5) -> DataFrame:
-    """``docs`` with expected_grade, reaches (probability of grade ``least`` or more) and selected."""
+    """``docs`` with expected_grade, reaches (probability of grade ``least`` or more) and selected.
+
+    Columns of ``docs`` with these names are replaced. A null text is graded as an empty one.
+    """
     names = ["expected_grade", "reaches"]
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.drop(*names, "selected").dtypes)
 
@@ -87,14 +90,20 @@ def grade_texts(docs: DataFrame, model: Grader, least: int = 1, chance: float =
 
 
 def usefulness() -> Column:
-    """A grade from the labels: 0 for poor text, 1 for good text that is toxic, 2 for good text."""
-    return F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    """A grade from the labels: 0 for poor text, 1 for good text that is toxic, 2 for good text.
+
+    Without a quality, or for good text without a toxicity, there is no grade (null).
+    """
+    good = F.col("quality") == 1
+    return F.when(F.col("quality") == 0, 0).when(good & (F.col("toxic") == 1), 1).when(good & (F.col("toxic") == 0), 2)
 
 
 def select_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are likelier good than poor, by a model fitted on ``labels``; columns unchanged."""
     model = fit_grades(docs, labels.select("doc_id", usefulness().alias("label")))
-    return grade_texts(docs, model).where("selected").select(*docs.columns)
+    added = ("expected_grade", "reaches", "selected")
+    held = docs.toDF(*(f"_own_{c}" if c in added else c for c in docs.columns))
+    return grade_texts(held, model).where("selected").select(*held.columns).toDF(*docs.columns)
 
 
 def grades_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
