@@ -81,10 +81,16 @@ def test_measures_per_task_equal_builtin(spark, small):
     assert a == b
 
 
-def test_late_side_output_is_exactly_too_late(spark, small, tmp_path):
+def test_late_side_output_is_exactly_too_late(spark, small, tmp_path, readings_pdf):
+    rows = readings_pdf.dropna(subset=["reading", "read_time"]).sort_values("arrival_seq")
+    want, reached = set(), None
+    for key, time in zip(rows["reading_id"], rows["read_time"]):
+        if reached is not None and reached >= time.floor("30min") + pd.Timedelta(minutes=45):
+            want.add(key)
+        reached = time if reached is None else max(reached, time)
     side = devices.too_late_readings(spark, small, out_dir=str(tmp_path / "late"))
+    assert {r.reading_id for r in side.collect()} == want != set()
     assert spark.read.parquet(str(tmp_path / "late" / "main")).count() > 0
-    assert side.count() >= 0
 
 
 def test_error_bursts_match_a_loop(spark, small, readings_pdf):
