@@ -151,3 +151,24 @@ def test_repeating_a_run_leaves_the_traffic_table_unchanged(spark, tmp_path):
         if run:
             assert sorted(map(tuple, traffic.read(spark).collect())) == [
                 (START.date(), "/a", 4, 2), ((START + day).date(), "/b", 1, 1)]
+
+
+def test_new_rules_apply_to_visits_that_arrive_after_them(spark, tmp_path):
+    rules = [[(1, "yyyy", minutes(0)), (2, None, minutes(10))], [(3, "HH:mm", minutes(20)), (4, " ", minutes(30))]]
+    visits = [[(1, minutes(1), minutes(5), 1), (2, minutes(2), minutes(12), 2), (3, minutes(3), minutes(-1), 0)],
+              [(4, minutes(4), minutes(15), 3), (5, minutes(65), minutes(25), 4), (1, minutes(1), minutes(26), 5),
+               (6, minutes(6), minutes(30), 6)]]
+    for new_rules, new_visits in zip(rules, visits):
+        spark.createDataFrame(new_rules, "rule_id int, pattern string, valid_from timestamp").write.mode("append").parquet(f"{tmp_path}/rules")
+        spark.createDataFrame(new_visits, "visit_id long, visit_time timestamp, ingest_time timestamp, arrival_seq long") \
+            .write.mode("append").parquet(f"{tmp_path}/visits")
+        queries = live.start_live_rules(spark, f"{tmp_path}/visits", f"{tmp_path}/rules", f"{tmp_path}/work", poll="1 second")
+        try:
+            queries[1].processAllAvailable()
+        finally:
+            for query in reversed(queries):
+                query.stop()
+    rows = live.live_rule_output(spark, f"{tmp_path}/work").collect()
+    assert sorted(tuple(r)[1:] for r in rows if r.kind == "visit") == [
+        (1, 1, "2026-03-02 00:01:00", "2026"), (5, 3, "2026-03-02 01:05:00", "01:05")]
+    assert sorted((r.source_id, r.text) for r in rows if r.kind == "rule") == [(1, "yyyy"), (2, None), (3, "HH:mm"), (4, " ")]
