@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from tokenizers import Tokenizer
 
 from eventflow.llm.packing import END, default_tokenizer
 from eventflow.llm.tokens import token_ids
@@ -76,7 +77,10 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH, end:
     """part, number and tokens (little-endian 16-bit) of the sequences that the documents fill.
 
     Documents follow each other, each closed by ``end``; the last sequence of a part is filled up with it.
+    A null text counts as empty. A vocabulary with more ids than 16 bits can tell apart is refused.
     """
+    if Tokenizer.from_file(tokenizer).get_vocab_size() > 1 << 16:
+        raise ValueError(f"{tokenizer} has more than 65,536 tokens, too many for ids of 16 bits")
     return map_texts(docs.select("text"), _sequences(tokenizer, length, end), "part long, number long, tokens binary")
 
 
