@@ -15,6 +15,7 @@ from eventflow.plans.storage import materialize
 BUCKETS = 1 << 20
 HEADS, TAILS = (4, 5, 6, 7, 8), (1, 2, 3)
 PIECE = 500  # texts
+LEAST_TEXTS = 3  # texts of the sample that must have a feature, whatever the size of the sample
 
 
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -72,9 +73,8 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int,
     # the labels are few by construction, whatever the size of the table
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     found = materialize(map_texts(joined, run, "label int, features array<int>, changed array<int>"), "features")
-    least = max(3, found.count() // 1000)  # what fewer than one text in a thousand has can't earn a weight
     used = (found.select(F.explode("features").alias("bucket")).groupBy("bucket").count()
-            .where(F.col("count") >= least).select("bucket").toArrow().column("bucket").to_numpy())
+            .where(F.col("count") >= LEAST_TEXTS).select("bucket").toArrow().column("bucket").to_numpy())
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(BUCKETS, bool)
@@ -101,10 +101,10 @@ class Sample:
     def __init__(self, lists: pa.ChunkedArray, used: np.ndarray | None = None):
         self.size = len(lists)
         pieces = [x.slice(first, PIECE) for x in lists.chunks for first in range(0, len(x), PIECE)]
-        if used is None:  # what fewer than one text in a thousand has can't earn a weight
+        if used is None:
             counts = sum((np.bincount(x.flatten().to_numpy(), minlength=BUCKETS) for x in pieces),
                          np.zeros(BUCKETS, np.int64))
-            used = np.flatnonzero(counts >= max(3, self.size // 1000))
+            used = np.flatnonzero(counts >= LEAST_TEXTS)
         self.used = used
         place = np.full(BUCKETS, -1, np.int32)
         place[used] = np.arange(len(used))
