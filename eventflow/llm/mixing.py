@@ -106,7 +106,7 @@ def cube_sample(units: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     fewer chunks, until one chunk per source is left, which also decides the last two. Chunks and draws
     depend on ids only, so that a rerun decides alike.
     """
-    now = materialize(units.withColumn("order", F.xxhash64("doc_id", "size", F.lit(7))), "chances")
+    now = materialize(units.withColumn("order", F.xxhash64(*(c for c in units.columns if c != "chance"))), "chances")
     decided, turn = [], 0
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     while True:
@@ -126,36 +126,64 @@ def cube_sample(units: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return out
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
-                most: float = 2.0) -> DataFrame:
-    """doc_id, size, source_size, target, taken and times for every row of ``docs``.
+def _decided(docs: DataFrame, keys: list[str], weights: tuple[int, ...], share: float, most: float) -> DataFrame:
+    """``keys``, size, copies, source_size, target, least and more for every distinct row of ``keys`` and size.
 
-    ``size`` counts the words of the whole text (0 without a text), ``times`` how often the mix holds the
-    document, ``taken`` the words it takes. Rows equal in doc_id, source and size share one decision.
+    Each of the equal rows comes ``least`` times, and the first ``more`` of them once more. Together they are
+    expected a certain number of times; its whole part is taken as it is, and the cube method decides on the rest.
     """
     size = F.coalesce(F.expr(r"size(filter(split(text, '[ \\t-\\r]+'), w -> w != ''))"), F.lit(0))
     size = F.when(F.col("text").isNull(), 0).otherwise(size).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size"))
-                        .groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("copies")), "sizes")
+    found = docs.withColumn("_size", size).withColumn("_text_hash", F.xxhash64("text"))
+    sizes = materialize(found.select(*keys, F.col("_size").alias("size"))
+                        .groupBy(*keys, "size").agg(F.count(F.lit(1)).alias("copies")), "sizes")
     targets = materialize(source_targets(
         sizes.select("source", (F.col("size") * F.col("copies")).alias("size")), weights, share, most), "targets")
     joined = sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rest = ratio - F.floor(ratio)
-    units = joined.select("s.*", F.floor(ratio).alias("times"),
-                          F.when(rest < EPSILON, 0.0).when(rest > 1 - EPSILON, 1.0).otherwise(rest).alias("chance"))
+    extra = (ratio - F.floor(ratio)) * F.col("copies")
+    rest = extra - F.floor(extra)
+    units = joined.select("s.*", F.floor(ratio).alias("least"),
+                          (F.floor(extra) + (rest > 1 - EPSILON).cast("long")).alias("more"),
+                          F.when((rest < EPSILON) | (rest > 1 - EPSILON), 0.0).otherwise(rest).alias("chance"))
     done = cube_sample(units).alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-    times = (F.col("times") + F.col("chance").cast("long")).alias("times")
-    return (done.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times,
-                        "s.source", F.explode(F.expr("sequence(1, copies)")).alias("_copy")).drop("_copy"))
+    return done.select(*(f"s.{c}" for c in keys), "size", "copies", "source_size", "target", "least",
+                       (F.col("more") + F.col("chance").cast("long")).alias("more"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
+                most: float = 2.0) -> DataFrame:
+    """doc_id, size, source_size, target, taken and times for every row of ``docs``.
 
+    ``size`` counts the words of the whole text (0 without a text), ``times`` how often the mix holds the
+    document, ``taken`` the words it takes. Of rows equal in doc_id, source and size, some can come once more
+    than the others.
+    """
+    decided = _decided(docs, ["doc_id", "source"], weights, share, most).withColumn(
+        "copy", F.explode(F.expr("sequence(1, copies)")))
+    times = F.col("least") + (F.col("copy") <= F.col("more")).cast("long")
+    return decided.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"),
+                          times.alias("times"), "source")
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as the mix holds it."""
-    times = (mix_sources(docs, **options).where("times > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("times").alias("_times")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(times, same).withColumn("_copy", F.explode(F.expr("sequence(1L, _times)"))).select(*docs.columns)
+
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as the mix holds it.
+
+    Rows equal in doc_id, source and text stand for each other: one of them comes as often as all together. A
+    null or empty text has no words and comes as often as its source's other texts are expected to.
+    """
+    decided = _decided(docs, ["doc_id", "source", "_text_hash"], weights, share, most)
+    times = materialize(decided.select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("_text_hash").alias("_hash"),
+        (F.col("copies") > 1).alias("_repeated"), (F.col("copies") * F.col("least") + F.col("more")).alias("_times"))
+        .where("_times > 0"), "times")
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (F.xxhash64("text") == F.col("_hash")))
+    taken = docs.join(times.where("not _repeated"), same)
+    repeated = times.where("_repeated")
+    if not repeated.isEmpty():
+        taken = taken.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_source", "_hash"]))
+    return taken.withColumn("_copy", F.explode(F.expr("sequence(1L, _times)"))).select(*docs.columns)
 
 
 def mix_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
