@@ -93,8 +93,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id",
                         F.coalesce("text", F.lit("")).alias("_text"))
     named = materialize(name_texts(texts.withColumn("text_sha256", F.sha2("_text", 256))), "identities")
-    best = named.groupBy("level", "name").agg(
-        F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("best"))
+    # written before the join, so that Spark can split the rows of a very large group
+    best = materialize(named.groupBy("level", "name").agg(
+        F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("best")), "groups")
     return named.join(best, ["level", "name"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("best.row_id")).alias("kept"), "text_sha256", "row_id")

@@ -65,15 +65,20 @@ def _estimates(sums: DataFrame) -> DataFrame:
     spread = {(a, b): F.col(f"s_{a}_{b}") / F.col("rows") - mean[a] * mean[b] for a, b in PAIRS}
     for a in NAMES:
         spread[a, a] = F.greatest(spread[a, a], F.lit(0.0)) + F.lit(VECTOR[a][1] ** 2)
-    table = sums.select("cell", "start", *(m.alias(f"m_{a}") for a, m in mean.items()),
-                        *(c.alias(f"v_{a}_{b}") for (a, b), c in spread.items()))
+    return _triangles(sums.select("cell", "start", *(m.alias(f"m_{a}") for a, m in mean.items()),
+                                  *(c.alias(f"v_{a}_{b}") for (a, b), c in spread.items())))
+
+
+def _triangles(table: DataFrame) -> DataFrame:
+    """``table`` with the covariances v_* replaced by their triangular roots l_*."""
+    rest = [c for c in table.columns if not c.startswith("v_")]
     low: dict[tuple[str, str], Column] = {}
     for i, a in enumerate(NAMES):  # one projection per row of the triangle keeps the expressions short
         low = {k: F.col(f"l_{k[0]}_{k[1]}") for k in low}
         low_row = _cholesky_row(a, i, low)
         table = table.withColumns({f"l_{a}_{b}": c for (a, b), c in low_row.items()})
         low |= low_row
-    return table.select("cell", "start", *(f"m_{a}" for a in NAMES), *(f"l_{a}_{b}" for a, b in PAIRS))
+    return table.select(*rest, *(f"l_{a}_{b}" for a, b in PAIRS))
 
 
 def _cholesky_row(a: str, i: int, low: dict[tuple[str, str], Column]) -> dict[tuple[str, str], Column]:
@@ -109,7 +114,9 @@ def _starts(vectors: DataFrame) -> DataFrame:
     Figures are measured from the cell's medians in units of the median deviation. One view flattens each
     figure on its own, the other pulls whole vectors into the unit sphere.
     """
-    middle = vectors.groupBy("cell").agg(*(F.percentile_approx(a, 0.5).alias(f"c_{a}") for a in NAMES))
+    # written before the join, so that Spark can split the rows of a very large cell
+    middle = materialize(
+        vectors.groupBy("cell").agg(*(F.percentile_approx(a, 0.5).alias(f"c_{a}") for a in NAMES)), "middles")
     middles = [f"c_{a}" for a in NAMES]
     units = vectors.join(middle, "cell").groupBy("cell", *middles).agg(*(
         F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(a) - F.col(f"c_{a}")), 0.5), F.lit(VECTOR[a][1])).alias(f"u_{a}")
@@ -150,36 +157,55 @@ def mcd_estimates(vectors: DataFrame, majority: float = 0.5, steps: int = 6) ->
     return best.select("cell", *(f"best.{c}" for c in found.columns[2:]))
 
 
+def blend(own: DataFrame, wider: DataFrame, own_weight: Column) -> DataFrame:
+    """The estimates ``own`` (cell, wider_cell, rows, m_*, l_*), each mixed with that of its wider cell.
+
+    The result is the centre and spread of a mixture that holds ``own_weight`` of the one and the rest of the other.
+    """
+    def covariance(side: str, a: str, b: str) -> Column:
+        shared = NAMES[:NAMES.index(b) + 1]
+        return sum((F.col(f"{side}.l_{a}_{c}") * F.col(f"{side}.l_{b}_{c}") for c in shared), F.lit(0.0))
+
+    joined = own.withColumn("w", own_weight).alias("o").join(
+        wider.alias("x"), F.col("o.wider_cell") == F.col("x.cell"))
+    w, apart = F.col("o.w"), {a: F.col(f"o.m_{a}") - F.col(f"x.m_{a}") for a in NAMES}
+    return _triangles(joined.select(
+        "o.cell", *((w * F.col(f"o.m_{a}") + (1 - w) * F.col(f"x.m_{a}")).alias(f"m_{a}") for a in NAMES),
+        *((w * covariance("o", a, b) + (1 - w) * covariance("x", a, b) + w * (1 - w) * apart[a] * apart[b])
+          .alias(f"v_{a}_{b}") for a, b in PAIRS)))
+
+
 def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                min_cell: int = 40, max_distance: float = 36.0) -> DataFrame:
+                own_rows: int = 20, max_distance: float = 36.0) -> DataFrame:
     """doc_id, lang, source, the text statistics, base_failed, distance and kept for every document.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of them
     repeated. Others are kept if their squared distance is at most ``max_distance``. Only texts that
-    pass the base rules shape the estimates. Cells under ``min_cell`` such rows share one estimate; if
-    all of them together are fewer, they are judged by the estimate over all rows. Null languages and
-    sources form cells of their own.
+    pass the base rules shape the estimates. The estimate of a language and source is blended with that of the
+    language, and this with that of all texts. Its own part grows steadily with its rows: some ``own_rows`` texts
+    that are alike suffice to be regular wherever they lie, while a few are judged by the wider estimate. Null
+    languages and sources form cells of their own. A null or empty text has no words and fails.
     """
-    stats = materialize(text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text"), "stats")
+    stats = text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text")
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    stats = stats.withColumn("base_failed", failed)
-    passed = stats.where(~F.col("base_failed"))
-    large = (passed.groupBy("lang", "source").count().where(F.col("count") >= min_cell)
-             .select("lang", "source", F.xxhash64(F.lit(1), F.coalesce("lang", F.lit("\0")),
-                                                  F.coalesce("source", F.lit("\0"))).alias("cell")))
-    large = materialize(large, "cells")
-    same = (F.col("a.lang").eqNullSafe(F.col("b.lang"))) & (F.col("a.source").eqNullSafe(F.col("b.source")))
-    placed = (stats.alias("a").join(large.alias("b"), same, "left")
-              .select("a.*", F.coalesce("b.cell", F.lit(0)).alias("cell")))
-    vectors = materialize(placed.withColumns({
-        name: F.when(~F.col("base_failed"), F.expr(e)) for name, (e, _) in VECTOR.items()}), "vectors")
-    regular = vectors.where(~F.col("base_failed")).select("cell", *NAMES)
-    if regular.where("cell = 0").count() < min_cell:
-        shaping = regular.where("cell <> 0").unionByName(regular.withColumn("cell", F.lit(0).cast("long")))
-    else:
-        shaping = regular
-    judged = vectors.join(mcd_estimates(shaping), "cell", "left").withColumn("distance", _distance())
+    language = F.coalesce("lang", F.lit("\0"))
+    stats = materialize(stats.withColumns({
+        "base_failed": failed, "language": F.xxhash64(F.lit(1), language),
+        "cell": F.xxhash64(F.lit(2), language, F.coalesce("source", F.lit("\0")))}), "stats")
+    vectors = stats.withColumns({name: F.when(~F.col("base_failed"), F.expr(e)) for name, (e, _) in VECTOR.items()})
+    regular = vectors.where(~F.col("base_failed"))
+    everything = F.lit(0).cast("long")
+    levels = F.array(*(F.struct(F.lit(i).alias("level"), cell.alias("cell"), wider.alias("wider_cell")) for i, (cell, wider) in
+                       enumerate([(everything, everything), (F.col("language"), everything), (F.col("cell"), F.col("language"))])))
+    placed = regular.select(F.explode(levels).alias("at"), *NAMES).select("at.*", *NAMES)
+    rows = placed.groupBy("level", "cell", "wider_cell").agg(F.count(F.lit(1)).alias("rows"))
+    found = materialize(mcd_estimates(placed.select("cell", *NAMES)).join(rows, "cell"), "estimates")
+    # weighed so, the centre of a cell of own_rows texts is at most max_distance from the blended centre
+    own_weight = F.pow("rows", F.lit(2)) / (F.pow("rows", F.lit(2)) + max_distance * own_rows ** 2)
+    languages = blend(found.where("level = 1"), found.where("level = 0"), own_weight)
+    cells = materialize(blend(found.where("level = 2"), languages, own_weight), "estimates")
+    judged = vectors.join(cells, "cell", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"), "distance", "lang", "source")

@@ -66,6 +66,14 @@ def test_outliers_of_small_tables_and_cells_are_rejected(make_docs):
     assert all(r.kept == (r.doc_id < 60) for r in quality_rules.apply_rules(make_docs(rows)).collect())
 
 
+@pytest.mark.parametrize("rows", [39, 40])
+def test_a_regular_cell_of_its_own_kind_is_kept(make_docs, rows):
+    rng = random.Random(9)
+    docs = [(i, prose(rng, 150), "en", "a") for i in range(300)]
+    docs += [(300 + i, " ".join(w + "#" for w in prose(rng, 150).split()), "en", "b") for i in range(rows)]
+    assert all(r.kept for r in quality_rules.apply_rules(make_docs(docs)).collect())
+
+
 def test_exact_groups_over_several_blocks(spark, make_docs, monkeypatch):
     monkeypatch.setattr(exact_dedup, "COMMON_ROWS", 3)
     texts = ["", None, "ab" * 40, "ab" * 40 + "c", "x" * 33, "ab" * 40, "x" * 33, "", "q"] + ["many copies " * 5] * 9
@@ -112,6 +120,24 @@ def test_mix_meets_targets_and_repeats_itself(make_docs):
     assert again == {r.doc_id: r.taken for r in rows}
 
 
+def test_mix_meets_its_target_with_repeated_rows(make_docs):
+    rng = random.Random(11)
+    docs = make_docs([(i, prose(rng, 50), "en", "a") for i in range(100)] + [(100, prose(rng, 50), "en", "a")] * 500
+                     + [(i, prose(rng, 50), "en", "b") for i in range(200, 700)])
+    rows = mixing.mix_sources(docs).collect()
+    mix = Counter(r.source for r in mixing.take_mix(docs).collect())
+    assert len(rows) == 1100
+    for source, target in {(r.source, r.target) for r in rows}:
+        assert abs(sum(r.taken for r in rows if r.source == source) - target) <= 100
+        assert abs(50 * mix[source] - target) <= 100
+
+
+def test_texts_that_share_an_id_are_mixed_on_their_own(make_docs):
+    docs = make_docs([(1, "one two three", "en", "a"), (1, "four", "en", "a"), (None, None, None, "a")])
+    times = Counter(r.text for r in mixing.take_mix(docs, share=2.0).collect())
+    assert times == {"one two three": 2, "four": 2, None: 2}
+
+
 def test_flight_keeps_both_totals():
     rng = np.random.default_rng(0)
     chance, sizes = rng.random(500), rng.integers(1, 900, 500).astype(float)
@@ -181,6 +207,18 @@ def test_toxicity_ignores_whom_a_text_mentions(spark, make_docs):
     assert scores[20.0][1] < min(0.3, scores[0.0][1]) and scores[20.0][2] > 0.3
 
 
+@pytest.mark.parametrize("size", [600, 10_000])
+def test_a_rare_insult_is_learned_from_any_number_of_labels(spark, make_docs, size):
+    rng = random.Random(12)
+    # made up: nine texts hold the insult
+    docs = make_docs([(i, prose(rng, 8) + (" vilehound" if i < 9 else ""), "en", "a") for i in range(size)])
+    labels = spark.range(size).selectExpr("id doc_id", "int(id < 9) label")
+    model = toxicity.fit_toxicity(docs, labels)
+    unseen = make_docs([(1, "green hills vilehound river", "en", "a"), (2, "green hills river", "en", "a")])
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(unseen, model).collect()}
+    assert scores[1] > 0.3 > scores[2]
+
+
 def test_grades_rise_with_quality_on_unseen_texts(spark, make_docs):
     rng = random.Random(4)
     ends = ["###", "", "fine"]
