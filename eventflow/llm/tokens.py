@@ -12,7 +12,7 @@ from eventflow.llm.words import BLANK, split_words, text_bytes
 
 CACHED_WORDS = 800_000
 LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-STOP = np.isin(np.arange(256), list(b".,;:!?"))
+STOP = np.isin(np.arange(256), list(b".,;:!?#$%&*()+=/\"@"))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -57,7 +57,7 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
         data = LOWER[data]
     pieces = pa.StringArray.from_buffers(
         len(starts), pa.py_buffer(ends), pa.py_buffer(data[~blank])).dictionary_encode()
-    distinct = pieces.dictionary.to_pylist()
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times as fast as to_pylist()
     new = [w for w in distinct if w not in known]
     if len(known) + len(new) > CACHED_WORDS:
         known.clear()
