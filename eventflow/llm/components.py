@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.plans.storage import materialize
 
+TASK_LINKS = 300_000  # links that one task joins by itself
+
+
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The component of every node of a graph of bounded size."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = above[up]
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            low, high = sorted((root(a), root(b)))
+            above[high] = low
+    nodes = list(above)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(nodes, pa.int64()), pa.array([root(n) for n in nodes], pa.int64())], ["node", "component"])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    A union-find as joins: every round links all neighbours of a node to the smallest of them, first
-    the larger neighbours, then the smaller ones, until only stars around the smallest nodes are
-    left. The number of rounds grows with the logarithm of the longest chain. Each round is written,
-    so a lost executor costs one round at most, and a node with very many links is split by Spark's
-    handling of skewed joins because its minimum is aggregated before the join.
+    Up to TASK_LINKS links are joined by one task. More take a union-find as joins: every round links all
+    neighbours of a node to the smallest of them, first the larger neighbours, then the smaller ones, until
+    only stars around the smallest nodes are left. The number of rounds grows with the logarithm of the
+    longest chain. Each round is written, so a lost executor costs one round at most.
     """
     links = materialize(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    if links.count() <= TASK_LINKS:
+        return materialize(links.coalesce(1).mapInArrow(_union_find, "node long, component long"), "components")
     seen = None
     while True:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -21,6 +21,8 @@ from eventflow.plans.tables import read_table
 # 40 bands of 6 ranks: of pairs with similarity 0.8, five in a million share no band.
 BANDS, BAND_RANKS = 40, 6
 RANKS = 241  # a prime, so that every step in 1..240 walks through all positions
+# An element walks the positions in equal steps; bands of mixed positions keep it from spoiling several in a row.
+BANDED = np.random.default_rng(1).permutation(RANKS)[:BANDS * BAND_RANKS]
 BLOCK = 1000  # members of one bucket that a task compares with each other at a time
 
 
@@ -76,7 +78,7 @@ def _signatures(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), width)
-            ranks = super_minhash(sets)[:, :BANDS * BAND_RANKS].reshape(len(sets), BANDS, BAND_RANKS)
+            ranks = super_minhash(sets)[:, BANDED].reshape(len(sets), BANDS, BAND_RANKS)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS))
             for i in range(BAND_RANKS):
                 keys = mix(keys * BASE + ranks[:, :, i])
@@ -131,14 +133,17 @@ def _compare(percent: int):
 
 
 def links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members of one ``band`` whose ``group`` differs.
+    """Links (a, b) between ``members`` (band, doc_id, group) of one band whose group differs.
 
     Buckets are cut into blocks of about BLOCK members, and every block meets every other block of its
     bucket in a task of its own, so that neither a task nor the result holds all pairs of a large bucket.
     """
-    size = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # written before the join, so that Spark can split the rows of a very large bucket
+    mixed = materialize(members.groupBy("band").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+        .where("low < high").select("band", "blocks"), "mixed")
     own = F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")
-    dealt = (members.join(size, "band").withColumn("own", own)
+    dealt = (members.join(mixed, "band").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", "doc_id", "group", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"))
@@ -159,14 +164,14 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         docs.select("doc_id", "text"), _signatures(width),
         "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    first = filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    classes = materialize(filled.drop("bands").join(first, "set_key").select("doc_id", "class_id", "n_shingles"),
-                          "classes")
-    alone = classes.where("doc_id = class_id").select("doc_id")
-    banded = materialize(filled.join(alone, "doc_id", "left_semi").select(
+    # written before they are joined, as are the shared bands, so that Spark can split the rows of a very large group
+    classes = materialize(filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "classes")
+    alone = classes.select("set_key", F.col("class_id").alias("doc_id"))
+    banded = materialize(filled.join(alone, ["set_key", "doc_id"], "left_semi").select(
         "doc_id", F.explode("bands").alias("band")), "bands")
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    members = materialize(banded.join(shared.where("first < last").select("band", "first"), "band"), "members")
+    shared = materialize(banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                         .where("first < last").select("band", "first"), "shared")
+    members = materialize(banded.join(shared, "band"), "members")
     candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = materialize(map_texts(
         candidates.select("doc_id", "text"), _sets(width), "doc_id long, shingles array<long>"), "sets")
@@ -176,13 +181,13 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     groups = connected_components(links)
     placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    open_members = placed.join(mixed.where("low < high").select("band"), "band", "left_semi")
-    more = materialize(links_across(open_members, sets, percent), "confirmed")
+    more = materialize(links_across(placed, sets, percent), "confirmed")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        settled = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(settled.unionByName(more))
 
-    named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
+    named = filled.select("doc_id", "set_key").join(classes, "set_key").join(
+        groups, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component"))
     named = named.groupBy("doc_id").agg(F.min("component").alias("component"))
     out = signed.select("doc_id", "n_shingles").join(named, "doc_id", "left")

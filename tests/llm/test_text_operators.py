@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eventflow.llm import (exact_dedup, language, lm_score, mixing, near_dedup, packing, quality_classifier,
+from eventflow.llm import (components, exact_dedup, language, lm_score, mixing, near_dedup, packing, quality_classifier,
                            quality_rules, toxicity, training_order)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,9 +88,10 @@ def test_exact_groups_over_several_blocks(spark, make_docs, monkeypatch):
         max(ids) for ids in by_text.values()}
 
 
-@pytest.mark.parametrize("block", [1000, 3])
-def test_near_groups_match_all_pairs(make_docs, similar, monkeypatch, block):
+@pytest.mark.parametrize("block, task_links", [(1000, 1000), (3, 0)])
+def test_near_groups_match_all_pairs(make_docs, similar, monkeypatch, block, task_links):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     sets = {}
     for i, text, *_ in similar:
         words = text.split()
