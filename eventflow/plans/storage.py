@@ -17,3 +17,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_by(df: DataFrame, purpose: str, key: str, buckets: int = 0) -> DataFrame:
+    """``materialize`` in at least ``buckets`` buckets of ``key``: to group or join by it, the rows needn't move again."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df.write.bucketBy(buckets, key).option("compression", "zstd").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files were written to a path of their own
+    return table

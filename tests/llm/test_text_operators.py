@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from eventflow.llm import (components, exact_dedup, language, lm_score, mixing, near_dedup, packing, quality_classifier,
                            quality_rules, toxicity, training_order)
+from eventflow.plans import storage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -193,6 +194,16 @@ def test_backoff_scores_match_a_plain_model(make_docs):
         assert found[i] == pytest.approx(sum(np.log(score(tuple(words[max(0, k - 2):k + 1]))) for k in range(len(words))), abs=1e-9)
 
 
+def test_ngram_lists_take_less_room_than_their_texts(make_docs, tmp_path, monkeypatch):
+    rng = np.random.default_rng(3)  # made-up words, most n-grams of which occur once
+    docs = make_docs([(i, " ".join(f"{w:x}" for w in rng.integers(0, 5000, 500)), "en", "a") for i in range(400)])
+    whole = {r.doc_id: r.log_score for r in lm_score.score_documents(docs).collect()}
+    monkeypatch.setattr(storage, "new_work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}-{len(list(tmp_path.iterdir()))}")
+    monkeypatch.setattr(lm_score, "RANGE_BYTES", 300_000)
+    assert {r.doc_id: r.log_score for r in lm_score.score_documents(docs).collect()} == whole
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < docs.selectExpr("sum(length(text))").first()[0]
+
+
 def test_toxicity_ignores_whom_a_text_mentions(spark, make_docs):
     rng = random.Random(2)
     # made up: insults mostly stand beside one group, neutral mentions beside any
