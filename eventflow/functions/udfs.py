@@ -44,15 +44,15 @@ def register_token_table_function(spark: SparkSession, name: str = "product_toke
     no rows. Use it with ``LATERAL name(col)`` or ``LEFT JOIN LATERAL ... ON true``.
     """
     esc_sep = "\\\\" + sep if not sep.isalnum() else sep
+    # a generator over one array: Spark expands each row in place; a subquery would be joined to the distinct values
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(p STRING)
         RETURNS TABLE (word STRING, length INT)
-        RETURN SELECT w AS word, char_length(w) AS length
-               FROM (SELECT explode(filter(
-                        transform(split(p, '{esc_sep}', -1),
-                                  x -> regexp_replace(x, '^[\\\\p{{IsWhite_Space}}]+|[\\\\p{{IsWhite_Space}}]+$', '')),
-                        x -> length(x) > 0)) AS w)
-               WHERE p IS NOT NULL AND NOT contains(p, '{blocked}')""")
+        RETURN SELECT word, length FROM inline(CASE WHEN NOT contains(p, '{blocked}') THEN transform(
+                   filter(transform(split(p, '{esc_sep}', -1),
+                                    x -> regexp_replace(x, '^[\\\\p{{IsWhite_Space}}]+|[\\\\p{{IsWhite_Space}}]+$', '')),
+                          x -> length(x) > 0),
+                   w -> struct(w AS word, char_length(w) AS length)) END)""")
     return name
 
 

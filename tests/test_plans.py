@@ -36,3 +36,7 @@ def test_interval_join_is_keyed_on_user_and_time_bucket(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin [user_name" in plan and "_tb" in plan
+
+
+def test_table_function_expands_rows_in_place(spark, small):
+    assert "Join" not in _plan(baskets.product_tokens_sql(spark, small))
