@@ -180,3 +180,17 @@ def test_folder_watch_reads_each_new_file_once(spark, tmp_path):
                   for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert rows == [("/a/one.txt", 1, "x y"), ("/a/one.txt", 2, ""), ("/a/one.txt", 3, "  z"),
                     ("/a/two.txt", 1, "w")]
+
+
+def test_interval_join_keeps_each_visit_once(spark, tmp_path):
+    # made-up rows: at each half hour, a visit and a trade of one user
+    rows = spark.range(8).select("id", F.timestamp_seconds(F.col("id") * 1800 + 1_700_000_000).alias("at"))
+    visits, trades, work = (str(tmp_path / name) for name in ("visits", "trades", "work"))
+    rows.selectExpr("id visit_id", "'ann' user_name", "at visit_time", "id arrival_seq").coalesce(1).write.parquet(visits)
+    rows.selectExpr("id trade_id", "'ann' client_name", "at trade_time", "id amount", "id arrival_seq").coalesce(1) \
+        .write.parquet(trades)
+    pairs = streams.visit_trade_interval(spark, visits, trades, work)
+    assert sorted((r.visit_id, r.trade_id) for r in pairs.collect()) == sorted(
+        [(i, i) for i in range(8)] + [(i, i - 1) for i in range(1, 8)])
+    state = spark.read.format("statestore").option("joinSide", "left").load(f"{work}/checkpoints/pairs")
+    assert state.count() == 8
