@@ -194,3 +194,28 @@ def test_interval_join_keeps_each_visit_once(spark, tmp_path):
         [(i, i) for i in range(8)] + [(i, i - 1) for i in range(1, 8)])
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{work}/checkpoints/pairs")
     assert state.count() == 8
+
+
+def _visits_of_ann(spark, path, seconds):
+    # made-up visits of one user, and a much later one of another, by which the earlier windows close
+    at = "timestamp_micros(1700006400000000 + cast(s * 1000000 AS long))"
+    rows = spark.createDataFrame([("ann", float(s)) for s in seconds] + [("bob", 90_000.0)], "user_name string, s double")
+    rows.selectExpr("cast(s * 1000000 AS long) visit_id", "user_name", f"{at} visit_time",
+                    "cast(s * 1000000 AS long) arrival_seq").coalesce(1).write.parquet(path)
+
+
+def test_sessions_part_after_more_than_the_gap(spark, tmp_path):
+    source, work = str(tmp_path / "visits"), str(tmp_path / "work")
+    _visits_of_ann(spark, source, [100, 580, 1060.000001])
+    got = streams.visit_sessions(spark, source, work).where("user_name = 'ann'").orderBy("session_start")
+    assert [(r.session_start.timestamp() % 3600, r.session_end.timestamp() % 3600, r.n_visits) for r in got.collect()] == [
+        (pytest.approx(100), pytest.approx(1060), 2), (pytest.approx(1060.000001), pytest.approx(1540.000001), 1)]
+
+
+@pytest.mark.parametrize("job, n_slots", [(streams.visit_sessions, 8)])
+def test_windows_of_a_busy_user_are_built_from_few_rows(spark, tmp_path, job, n_slots):
+    source, work = str(tmp_path / "visits"), str(tmp_path / "work")
+    _visits_of_ann(spark, source, range(0, 3600, 2))
+    (row,) = job(spark, source, work).where("user_name = 'ann'").collect()
+    assert row[3] == 1800
+    assert spark.read.parquet(f"{work}/slots").where("user_name = 'ann'").count() == n_slots
