@@ -212,7 +212,7 @@ def test_sessions_part_after_more_than_the_gap(spark, tmp_path):
         (pytest.approx(100), pytest.approx(1060), 2), (pytest.approx(1060.000001), pytest.approx(1540.000001), 1)]
 
 
-@pytest.mark.parametrize("job, n_slots", [(streams.visit_sessions, 8)])
+@pytest.mark.parametrize("job, n_slots", [(streams.hourly_visit_counts, 1), (streams.visit_sessions, 8)])
 def test_windows_of_a_busy_user_are_built_from_few_rows(spark, tmp_path, job, n_slots):
     source, work = str(tmp_path / "visits"), str(tmp_path / "work")
     _visits_of_ann(spark, source, range(0, 3600, 2))
